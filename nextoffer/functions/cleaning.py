@@ -74,12 +74,14 @@ def parse_date(t: Column) -> Column:
     return _matching(t, DATE_PATTERN).try_cast("date")
 
 
-_FLAG_VALUES = F.create_map(F.lit(0.0), F.lit(0).cast("tinyint"), F.lit(1.0), F.lit(1).cast("tinyint"))
+def _flag_values() -> Column:
+    """The numbers that are flags, mapped to their flag value."""
+    return F.create_map(F.lit(0.0), F.lit(0).cast("tinyint"), F.lit(1.0), F.lit(1).cast("tinyint"))
 
 
 def parse_flag(t: Column) -> Column:
     """A 0/1 flag from already trimmed text: the number 0 or 1 in any decimal form."""
-    return F.try_element_at(_FLAG_VALUES, _matching(t, DECIMAL_PATTERN).try_cast("double"))
+    return F.try_element_at(_flag_values(), _matching(t, DECIMAL_PATTERN).try_cast("double"))
 
 
 def number_value(c, null_tokens=NULL_TOKENS) -> Column:

@@ -480,17 +480,19 @@ def numeric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
-HISTOGRAMS = (
-    ("age", F.col("age"), F.col("age").between(18, 100), 40),
-    ("antiguedad", F.col("antiguedad"), F.col("antiguedad").between(0, 300), 40),
-    ("log10_renta", F.log10(F.col("renta")), F.col("renta") > 0, 45),
-)
+def _histograms():
+    """(name, value, kept rows, bins) of each histogram."""
+    return (
+        ("age", F.col("age"), F.col("age").between(18, 100), 40),
+        ("antiguedad", F.col("antiguedad"), F.col("antiguedad").between(0, 300), 40),
+        ("log10_renta", F.log10(F.col("renta")), F.col("renta") > 0, 45),
+    )
 
 
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-width histograms of age, tenure and log10 income over latest profiles; empty bins kept."""
     prof = latest_profiles(spark, data_dir)
-    entries = [F.when(keep, F.struct(F.lit(name).alias("column_name"), value.alias("x"), F.lit(bins).alias("bins"))) for name, value, keep, bins in HISTOGRAMS]
+    entries = [F.when(keep, F.struct(F.lit(name).alias("column_name"), value.alias("x"), F.lit(bins).alias("bins"))) for name, value, keep, bins in _histograms()]
     long = prof.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull()).select("e.*")
     ranges = long.groupBy("column_name").agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.first("bins").alias("bins"))
     width = (F.col("hi") - F.col("lo")) / F.col("bins")
