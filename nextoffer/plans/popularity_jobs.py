@@ -139,8 +139,9 @@ def popularity_by_segment_map(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = pairs.withColumn("segment", seg)
     model = popularity_model(pairs.where(F.col("split") == "train"), cat.size, group_cols=["segment"])
     valid = pairs.where(F.col("split") == "validation")
-    # One prior row per segment group: bounded by the number of segments.
-    scored = valid.join(F.broadcast(model.select("segment", F.col("prior").alias("scores"))), "segment", "left")
+    # One prior row per segment.  Adaptive execution broadcasts it when its measured size is under the
+    # broadcast threshold (the usual case: a handful of segments) and otherwise shuffles both sides.
+    scored = valid.join(model.select("segment", F.col("prior").alias("scores")), "segment", "left")
     default = F.array_repeat(F.lit(0.5), cat.size)
     scored = scored.withColumn("scores", F.coalesce("scores", default))
     per_seg = ranking_metrics(scored, ["segment"], cat.size).select("segment", "rows", "map_at_7")

@@ -81,6 +81,17 @@ def test_pr_auc_groups_tied_scores(spark):
     assert abs(got["macro_pr_auc"] - (0.5 * 1 + 0.5 * 2 / 3)) < 1e-12
 
 
+def test_null_experiment_keys_keep_every_metric(spark):
+    # Experiments keyed by (exp, weight) where one experiment has no weight.
+    rows = [(e, w, [s], [0], [t]) for e, w in (("a", None), ("b", 0.5)) for s, t in [(0.9, 1), (0.5, 1), (0.5, 0), (0.1, 0)]]
+    df = spark.createDataFrame(rows, "exp string, weight double, scores array<double>, owned array<tinyint>, targets array<tinyint>")
+    got = {r["exp"]: r for r in evaluate_ranking(df, ["exp", "weight"], 1).collect()}
+    assert set(got) == {"a", "b"}
+    for r in got.values():
+        assert abs(r["macro_pr_auc"] - (0.5 * 1 + 0.5 * 2 / 3)) < 1e-12
+        assert r["rows"] == 4
+
+
 def test_metrics_match_brute_force_on_random_rows(spark):
     rng = random.Random(7)
     rows = []
