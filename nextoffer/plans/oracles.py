@@ -13,7 +13,18 @@ from pathlib import Path
 from nextoffer.spec import DEFAULT_SPEC
 
 HERE = Path(__file__).parent
-SNAPSHOT_QUERIES = ("dataset_overview", "monthly_coverage", "customer_history", "consistency_checks", "signup_cohorts", "popularity_prior")
+SNAPSHOT_QUERIES = (
+    "dataset_overview",
+    "monthly_coverage",
+    "customer_history",
+    "consistency_checks",
+    "signup_cohorts",
+    "popularity_prior",
+    "monthly_prevalence",
+    "portfolio_sizes",
+    "split_summary",
+    "target_prevalence",
+)
 LOG_QUERIES = ("request_rate", "error_ratio", "failure_counts", "recommendation_mix")
 WHITE_SPACE_SQL = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
 
