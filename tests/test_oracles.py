@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from nextoffer.plans import monitoring_jobs, popularity_jobs, profiling_jobs
+from nextoffer.plans import monitoring_jobs, popularity_jobs, profiling_jobs, transition_jobs
 from nextoffer.plans.oracles import oracle_queries
 
 QUERIES = {
@@ -20,6 +20,7 @@ QUERIES = {
     "portfolio_sizes": profiling_jobs.portfolio_sizes,
     "split_summary": popularity_jobs.split_summary,
     "target_prevalence": popularity_jobs.target_prevalence,
+    "pair_summary": transition_jobs.pair_summary,
     "request_rate": monitoring_jobs.request_rate,
     "error_ratio": monitoring_jobs.error_ratio,
     "failure_counts": monitoring_jobs.failure_counts,
