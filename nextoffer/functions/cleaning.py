@@ -7,8 +7,6 @@ safe under ANSI mode (no cast can throw).
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,20 +30,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _token_pattern(null_tokens) -> str:
-    words = [re.escape(t) for t in null_tokens if t]
-    return "^(" + "|".join(words) + ")$"
-
-
 def trimmed(c) -> Column:
     """Remove leading and trailing white space."""
     return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
+def null_tokens_to_null(t: Column, null_tokens=NULL_TOKENS) -> Column:
+    """Already trimmed text, null for an empty value or a missing-value token (exact match)."""
+    return F.when(~t.isin(*sorted({"", *null_tokens})), t)
+
+
 def text_value(c, null_tokens=NULL_TOKENS) -> Column:
-    """Trimmed text, null for an empty value or a missing-value token."""
-    blanked = F.regexp_replace(trimmed(c), _token_pattern(null_tokens), "")
-    return F.nullif(blanked, F.lit(""))
+    """Trimmed text, null for an empty value or a missing-value token (exact match)."""
+    return null_tokens_to_null(trimmed(c), null_tokens)
 
 
 def is_raw_missing(c, null_tokens=NULL_TOKENS) -> Column:

@@ -19,8 +19,14 @@ from nextoffer.spec import DEFAULT_SPEC, PanelSpec
 
 
 def text_values(raw: DataFrame, columns, spec: PanelSpec = DEFAULT_SPEC, keep=()) -> DataFrame:
-    """Trim every listed raw column and null the missing-value tokens, once per column."""
-    return raw.select(*keep, *[cl.text_value(c, spec.null_tokens).alias(c) for c in columns])
+    """Trim every listed raw column and null the missing-value tokens, once per column.
+
+    Trimming is its own projection: the token test reads the trimmed value
+    twice, and the optimizer does not merge a projection whose non-trivial
+    expressions would then be computed twice, so each value is trimmed once.
+    """
+    trimmed = raw.select(*keep, *[cl.trimmed(c).alias(c) for c in columns])
+    return trimmed.select(*keep, *[cl.null_tokens_to_null(F.col(c), spec.null_tokens).alias(c) for c in columns])
 
 
 def clean_lines(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC, extras: bool = False) -> DataFrame:
