@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextoffer.operators.panel import clean_lines, dedup_latest_line
-from nextoffer.sources.snapshots import read_snapshot_extract
+from nextoffer.sources.snapshots import read_snapshot_extract, spread_small_scan
 from nextoffer.spec import DEFAULT_SPEC, PanelSpec
 from nextoffer.workspace import run_dir
 
@@ -48,18 +48,6 @@ def _fingerprint(spark: SparkSession, path: str) -> tuple:
     return tuple(sorted(out))
 
 
-def _spread(spark: SparkSession, raw: DataFrame) -> DataFrame:
-    """Give parsing at least one task per core.
-
-    A large extract is already split into many scan tasks and is left alone.
-    A small one can arrive as one or two row groups, and parsing 48 text
-    columns in a single task would leave the other cores idle; its lines are
-    dealt round-robin instead (the order column keeps their input order).
-    """
-    cores = spark.sparkContext.defaultParallelism
-    return raw.repartition(cores) if raw.rdd.getNumPartitions() < cores else raw
-
-
 def stage_snapshots(spark: SparkSession, extract_path: str, spec: PanelSpec = DEFAULT_SPEC) -> StagedSnapshots:
     """Write the cleaned lines and the panel of an extract (or reuse this application's copy)."""
     key = (spark.sparkContext.applicationId, extract_path, spec, _fingerprint(spark, extract_path))
@@ -69,7 +57,7 @@ def stage_snapshots(spark: SparkSession, extract_path: str, spec: PanelSpec = DE
             return hit
         folder = run_dir(spark, "staged-snapshots")
         staged = StagedSnapshots(f"{folder}/lines", f"{folder}/panel")
-        raw = _spread(spark, read_snapshot_extract(spark, extract_path, spec))
+        raw = spread_small_scan(read_snapshot_extract(spark, extract_path, spec))
         clean_lines(raw, spec, extras=True).write.mode("overwrite").parquet(staged.lines_path)
         lines = spark.read.parquet(staged.lines_path)
         panel = dedup_latest_line(lines, spec).select(*spec.panel_columns)
