@@ -18,7 +18,7 @@ from nextoffer.operators.popularity import popularity_model, prior_table, with_p
 from nextoffer.operators.temporal import require_both_splits, training_pairs
 from nextoffer.plans import inputs
 from nextoffer.plans.staging import staged_panel
-from nextoffer.sources.snapshots import load_catalog, read_snapshot_extract
+from nextoffer.sources.snapshots import load_catalog, read_snapshot_extract, spread_small_scan
 from nextoffer.spec import DEFAULT_SPEC, PanelSpec
 from nextoffer.workspace import run_dir, table_path
 
@@ -45,7 +45,7 @@ def run_ingest(spark: SparkSession, extract_path: str, out_path: str, spec: Pane
 
     Fails when a required column is missing or when no row survives cleaning.
     """
-    raw = read_snapshot_extract(spark, extract_path, spec)
+    raw = spread_small_scan(read_snapshot_extract(spark, extract_path, spec))
     write_panel(snapshot_panel(raw, spec), out_path, spec)
     written = spark.read.parquet(out_path) if _has_files(spark, out_path) else None
     if written is None or written.isEmpty():
