@@ -1,0 +1,17 @@
+"""Spreading a small raw scan over the cores."""
+
+from nextoffer.sources.snapshots import spread_small_scan
+
+
+def test_small_scan_gets_one_task_per_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    small = spark.range(100).coalesce(1)
+    spread = spread_small_scan(small)
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(r[0] for r in spread.collect()) == list(range(100))
+
+
+def test_large_scan_is_left_alone(spark):
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(1000).repartition(cores * 3)
+    assert spread_small_scan(many) is many
