@@ -27,7 +27,7 @@ def score_batch(batch: DataFrame, batch_id: int, model: DataFrame, catalog, out_
     part = f"batch={batch_id}"
     score_items(v.where(F.size("errors") == 0), model).write.mode("overwrite").parquet(f"{out_dir}/responses/{part}")
     v.where(F.size("errors") > 0).select("req_id", "item_pos", "received_at", "errors").write.mode("overwrite").parquet(f"{out_dir}/quarantine/{part}")
-    env.where(F.col("batch_error").isNotNull()).select("req_id", "received_at", "envelope", "batch_size", "batch_error").write.mode("overwrite").parquet(
+    rq.failed_bodies(env).select("req_id", "received_at", "envelope", "batch_size", "batch_error").write.mode("overwrite").parquet(
         f"{out_dir}/failed_bodies/{part}"
     )
 
