@@ -25,6 +25,7 @@ SNAPSHOT_QUERIES = (
     "split_summary",
     "target_prevalence",
     "pair_summary",
+    "monthly_missing_rates",
 )
 LOG_QUERIES = ("request_rate", "error_ratio", "failure_counts", "recommendation_mix")
 WHITE_SPACE_SQL = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
@@ -63,6 +64,8 @@ def query_sql(name: str) -> str:
         return body
     spec = DEFAULT_SPEC
     body = body.replace("{FLAG_LIST}", ", ".join(spec.items)).replace("{ALL_KNOWN}", " AND ".join(f"{c} IS NOT NULL" for c in spec.items))
+    profile = spec.numeric + spec.categorical + spec.extra_dates + spec.extra_text
+    body = body.replace("{PROFILE_NULLS}", ", ".join(f"count(*) - count({c}) AS {c}" for c in profile)).replace("{PROFILE_COLUMNS}", ", ".join(profile))
     lines = [ln for ln in body.splitlines() if not ln.startswith("--")]
     body = "\n".join(lines)
     head = cleaned_lines_sql()
