@@ -28,6 +28,7 @@ SNAPSHOT_QUERIES = (
     "monthly_missing_rates",
     "date_summary",
     "monthly_transitions",
+    "monthly_addition_rates",
 )
 LOG_QUERIES = ("request_rate", "error_ratio", "failure_counts", "recommendation_mix")
 WHITE_SPACE_SQL = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
