@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextoffer.llm import packing, wavelet
+from nextoffer.llm import language, mixing, packing, wavelet
 from nextoffer.llm.tokens import tokenizer_file
 from nextoffer.workspace import run_dir, table_path
 
@@ -27,3 +27,18 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
         spark.read.parquet(table_path(data_dir, "documents")), path, tokenizer_file("byte_bpe_50k.json")
     )
     return wavelet.read_token_documents(spark.read.parquet(path))
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix all documents: sources weigh 1, 2 and 3 in turn, none is taken over 3 times."""
+    mixed = mixing.mix(spark.read.parquet(table_path(data_dir, "documents")))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of all documents, learning from three quarters of them."""
+    docs = spark.read.parquet(table_path(data_dir, "documents")).select(
+        "doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out")
+    )
+    profiles = language.learn_profiles(docs.where(~F.col("held_out")))
+    return language.identify(docs.select("doc_id", "held_out", "text"), profiles).drop("text")
