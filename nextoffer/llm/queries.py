@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextoffer.llm import language, mixing, packing, wavelet
+from nextoffer.llm import language, mixing, packing, simhash, wavelet
 from nextoffer.llm.tokens import tokenizer_file
 from nextoffer.workspace import run_dir, table_path
 
@@ -42,3 +42,8 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     profiles = language.learn_profiles(docs.where(~F.col("held_out")))
     return language.identify(docs.select("doc_id", "held_out", "text"), profiles).drop("text")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents whose SimHash fingerprints differ in at most four bits."""
+    return simhash.near_duplicates(spark.read.parquet(table_path(data_dir, "documents")))
