@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextoffer.llm import language, mixing, packing, simhash, wavelet
+from nextoffer.llm import language, mixing, near_vectors, neighbours, packing, simhash, wavelet
 from nextoffer.llm.tokens import tokenizer_file
 from nextoffer.workspace import run_dir, table_path
 
@@ -47,3 +47,14 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents whose SimHash fingerprints differ in at most four bits."""
     return simhash.near_duplicates(spark.read.parquet(table_path(data_dir, "documents")))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest rows, by inner product, of every twentieth vector."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of vectors with equal label and a cosine of at least 0.93."""
+    return near_vectors.link_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
