@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextoffer.llm import language, mixing, near_vectors, neighbours, packing, simhash, wavelet
+from nextoffer.llm import language, mixing, near_vectors, neighbours, packing, simhash, surrogates, wavelet
 from nextoffer.llm.tokens import tokenizer_file
 from nextoffer.workspace import run_dir, table_path
 
@@ -58,3 +58,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of vectors with equal label and a cosine of at least 0.93."""
     return near_vectors.link_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
+
+
+def surrogate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal data and secrets replaced by surrogates."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    return surrogates.replace_personal_data(docs).select("doc_id", "text", "n_replaced")
