@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextoffer.llm import language, mixing, near_vectors, neighbours, packing, passages, simhash, surrogates, wavelet
+from nextoffer.llm import language, mixing, near_vectors, neighbours, packing, passages, simhash, suffixes, surrogates, wavelet
 from nextoffer.llm.tokens import tokenizer_file
 from nextoffer.workspace import run_dir, table_path
 
@@ -70,3 +70,9 @@ def remove_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove words of all documents that a window of 13 words shares with an earlier one."""
     kept = passages.remove_repeated_passages(spark.read.parquet(table_path(data_dir, "documents")))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def remove_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove bytes of all documents that lie in a string of 400 bytes which occurs again."""
+    kept = suffixes.remove_repeated_strings(spark.read.parquet(table_path(data_dir, "documents")))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
