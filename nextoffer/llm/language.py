@@ -103,8 +103,10 @@ def learn_profiles(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     return [r["lang"] for r in rows], (profiles / np.where(norms > 0, norms, 1)).astype(np.float32)
 
 
-def identify(docs: DataFrame, profiles: tuple[list[str], np.ndarray]) -> DataFrame:
-    """Add lang_pred and score, the cosine with that language's profile, to doc_id and any other column.
+def identify(
+    docs: DataFrame, profiles: tuple[list[str], np.ndarray], names: tuple[str, str] = ("lang_pred", "score")
+) -> DataFrame:
+    """Add lang_pred and score, the cosine with that language's profile, to a table with text.
 
     `lang_pred` is `und` with score 0 for a text that is null or has no letter, and for every
     text if no language was learned. Ties go to the first language in order. An empty table
@@ -112,8 +114,8 @@ def identify(docs: DataFrame, profiles: tuple[list[str], np.ndarray]) -> DataFra
     """
     letters = _letter_vectors()
     langs, vectors = profiles
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    schema = docs.select(*kept).schema.add("lang_pred", "string").add("score", "double")
+    kept = [c for c in docs.columns if c not in names]
+    schema = docs.select(*kept).schema.add(names[0], "string").add(names[1], "double")
     text = kept.index("text")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,8 +124,8 @@ def identify(docs: DataFrame, profiles: tuple[list[str], np.ndarray]) -> DataFra
             near = found @ vectors.T if langs else np.zeros((len(found), 1))
             named = found.any(axis=1) & bool(langs)
             best = np.argmax(near, axis=1)
-            names = [langs[i] if ok else UNDETERMINED for i, ok in zip(best.tolist(), named.tolist(), strict=True)]
+            found_langs = [langs[i] if ok else UNDETERMINED for i, ok in zip(best.tolist(), named.tolist(), strict=True)]
             score = np.where(named, np.clip(near[np.arange(len(near)), best], 0, 1), 0).astype(np.float64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(score)], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found_langs, pa.string()), pa.array(score)], names=schema.names)
 
     return docs.select(*kept).mapInArrow(predict, schema)

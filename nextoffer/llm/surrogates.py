@@ -161,16 +161,16 @@ def _written(found: Column, kind: Column, surrogate: Column) -> Column:
     )
 
 
-def replace_personal_data(docs: DataFrame, key: str = "surrogates") -> DataFrame:
-    """All documents with their columns, personal data in `text` replaced, and n_replaced.
+def replace_personal_data(docs: DataFrame, key: str = "surrogates", count: str = "n_replaced") -> DataFrame:
+    """All documents with their columns, personal data in `text` replaced, and their `count`.
 
     Finds e-mail and IP addresses, phone and card numbers, keys and passwords, and names after
     a title. `key` is the secret that surrogates depend on. Names count as the same person if
     gender and full name agree, whatever their case. Texts without any, null and empty ones
-    stay as they are with n_replaced 0; rows that repeat a doc_id are each replaced; a column
-    n_replaced is overwritten. Only texts that hold something to replace are shuffled.
+    stay as they are with a count of 0; rows that repeat a doc_id are each replaced; a column
+    named like `count` is overwritten. Only texts that hold something to replace are shuffled.
     """
-    docs = docs.drop("n_replaced")
+    docs = docs.drop(count)
     has_any = F.coalesce(F.col("text").rlike(ENTITY), F.lit(False))
     matches = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
     found = (
@@ -189,5 +189,5 @@ def replace_personal_data(docs: DataFrame, key: str = "surrogates") -> DataFrame
         lambda piece, new: F.concat(piece, F.coalesce(new, F.lit(""))),
     )
     columns = [F.array_join(pieces, "").alias("text") if c == "text" else F.col(c) for c in docs.columns]
-    changed = docs.where(has_any).join(per_doc, F.col("doc_id").eqNullSafe(F.col("_doc_id"))).select(*columns, F.size(matches).alias("n_replaced"))
-    return docs.where(~has_any).select("*", F.lit(0).alias("n_replaced")).union(changed)
+    changed = docs.where(has_any).join(per_doc, F.col("doc_id").eqNullSafe(F.col("_doc_id"))).select(*columns, F.size(matches).alias(count))
+    return docs.where(~has_any).select("*", F.lit(0).alias(count)).union(changed)
