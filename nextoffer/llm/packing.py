@@ -114,8 +114,8 @@ def pack_examples(
             return pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in PIECE_COLUMNS.split(", ")])
 
         for batch in blocks(batches, size=4_000_000):
-            texts = bpe.encode(batch.column(1).to_pylist())
-            prompts = bpe.encode(batch.column(2).to_pylist())
+            texts = bpe.encode(batch.column(1))
+            prompts = bpe.encode(batch.column(2))
             for doc_id, first, ids in zip(batch.column(0).to_pylist(), prompts, texts, strict=True):
                 whole = np.concatenate([first, ids, [end_id]]).astype("<u4")
                 item = (doc_id, whole, 0, len(whole), len(first))

@@ -68,20 +68,33 @@ def text_anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
-    """Places in the order of the (cyclic) suffixes' first `depth` bytes or more."""
+    """Places in the order of the (cyclic) suffixes' first `depth` bytes or more.
+
+    Each round doubles the bytes that ranks stand for. Ranks and places are sorted as single
+    numbers where they fit, which is several times faster than sorting places by rank.
+    """
     n = len(data)
-    wide = np.concatenate([data, data[: 8 % n or n], data[:8]]) if n < 8 else np.concatenate([data, data[:8]])
-    keys = np.zeros(n, np.uint64)
-    for k in range(8):
-        keys = keys << np.uint64(8) | wide[k : k + n]
-    known = 8
+    bits = np.uint64(n.bit_length())
+    packed = 40 + int(bits) <= 64 and 3 * int(bits) <= 64
+    places = np.arange(n, dtype=np.uint64)
+    keys, known = np.zeros(n, np.uint64), 5
+    for k in range(known):
+        keys = keys << np.uint64(8) | np.roll(data, -k)
     while True:
-        order = np.argsort(keys, kind="stable")
-        ranks = np.empty(n, np.uint64)
-        ranks[order] = np.cumsum(np.concatenate([[0], keys[order][1:] != keys[order][:-1]]))
-        if known >= depth or ranks[order[-1]] == n - 1:
+        if packed:
+            values = np.sort(keys << bits | places)
+            order = (values & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
+            values >>= bits
+        else:
+            order = np.argsort(keys)
+            values = keys[order]
+        new = np.concatenate([[False], values[1:] != values[:-1]])
+        upto = np.cumsum(new, dtype=np.uint64)
+        if known >= depth or upto[-1] == n - 1:
             return order
-        keys = ranks << np.uint64(32) | np.roll(ranks, -known % n)
+        ranks = np.empty(n, np.uint64)
+        ranks[order] = upto
+        keys = ranks << (bits if packed else np.uint64(32)) | np.roll(ranks, -known)
         known *= 2
 
 
@@ -133,8 +146,7 @@ def repeated_starts(pieces: list[bytes], copies: list[int], length: int) -> list
     again[order[shared]] = again[order[shared - 1]] = True
     found = []
     for start, n, k in zip((ends - lengths).tolist(), lengths.tolist(), copies, strict=True):
-        full = n - length
-        found.append(np.arange(full) if k > 1 else np.flatnonzero(again[start : start + full]))
+        found.append(np.arange(n - length) if k > 1 else np.flatnonzero(again[start : start + n - length]))
     return found
 
 
@@ -149,7 +161,6 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     shards = shard_count(docs.sparkSession)
     texts = texts_by_shard(docs, shards).groupBy("shard")
-    piece = pa.schema([("shard", pa.int32()), ("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("piece", pa.binary())])
 
     def marks(batch: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         found = [text_anchors(t.encode(), length)[:2] for t in batch.to_pylist()]
@@ -157,23 +168,32 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
         return hashes, np.repeat(np.arange(len(found)), [len(f[0]) for f in found]), places
 
     def collect(left: pa.Table, right: pa.Table) -> pa.Table:
-        rows = [pa.RecordBatch.from_pylist([], piece)]
+        found: list[tuple] = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        pieces: list[bytes] = []
         hits = group_places(right, left["doc_id"].to_numpy())
         for doc_id, text, places in zip(left["doc_id"].to_pylist(), left["text"].to_pylist(), hits, strict=True):
             if len(places):
                 text = text.encode()
                 hashes, first, last = text_anchors(text, length)
                 at = np.flatnonzero(np.isin(first, places))
-                rows.append(pa.RecordBatch.from_arrays([
-                    pa.array((hashes[at] >> np.uint64(33)).astype(np.int64) % shards, pa.int32()), pa.array(hashes[at].view(np.int64)),
-                    pa.array(np.full(len(at), doc_id)), pa.array(first[at]),
-                    pa.array([text[a : b + length] for a, b in zip(first[at].tolist(), last[at].tolist(), strict=True)], pa.binary()),
-                ], schema=piece))
-        return pa.Table.from_batches(rows)
+                found.append((hashes[at], np.full(len(at), doc_id), first[at]))
+                pieces += [text[a : b + length] for a, b in zip(first[at].tolist(), last[at].tolist(), strict=True)]
+        hashes, docs, starts = map(np.concatenate, zip(*found, strict=True))
+        # Equal pieces travel once, with a list of where they stand.
+        codes = pa.array(pieces, pa.large_binary()).dictionary_encode()
+        order = np.argsort(codes.indices.to_numpy(), kind="stable")
+        new = np.flatnonzero(np.diff(codes.indices.to_numpy()[order], prepend=-1))
+        bounds = pa.array(np.append(new, len(order)), pa.int32())
+        return pa.table({
+            "shard": pa.array((hashes[order[new]] >> np.uint64(33)).astype(np.int64) % shards, pa.int32()),
+            "anchor": hashes[order[new]].view(np.int64), "piece": codes.dictionary.cast(pa.binary()),
+            "docs": pa.ListArray.from_arrays(bounds, pa.array(docs[order])),
+            "starts": pa.ListArray.from_arrays(bounds, pa.array(starts[order])),
+        })
 
     return _cut(texts, _repeated(texts.cogroup(
         settle(mark_texts(docs, marks, shards, "again"), shards, "again").groupBy("shard")
-    ).applyInArrow(collect, "shard int, anchor long, doc_id long, start long, piece binary"), length, shards), length)
+    ).applyInArrow(collect, "shard int, anchor long, piece binary, docs array<long>, starts array<long>"), length, shards), length)
 
 
 def _repeated(pieces: DataFrame, length: int, shards: int) -> DataFrame:
@@ -183,36 +203,31 @@ def _repeated(pieces: DataFrame, length: int, shards: int) -> DataFrame:
     def find(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("anchor")
         coded = table["piece"].combine_chunks().dictionary_encode()
-        owners, anchor = coded.indices.to_numpy(), table["anchor"].to_numpy()
-        distinct = coded.dictionary.to_pylist()
-        copies = np.bincount(owners, minlength=len(distinct))
-        first_row = np.unique(owners, return_index=True)[1]
-        starts: list[np.ndarray] = [np.zeros(0, np.int64)] * len(distinct)
-        portion, held = [], 0
-        for at, code in enumerate(owners[np.sort(first_row)].tolist() if len(owners) else []):
-            here = anchor[first_row[code]]
-            if held >= PORTION and here != previous:
-                for c, s in zip(portion, repeated_starts([distinct[c] for c in portion], copies[portion].tolist(), length), strict=True):
-                    starts[c] = s
+        code, distinct = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+        held_by = table["docs"].combine_chunks()
+        copies = np.bincount(code, held_by.value_lengths().to_numpy(), len(distinct)).astype(np.int64).tolist()
+        # Distinct pieces are numbered in order of anchor; only those of one anchor can share strings.
+        anchor = table["anchor"].to_numpy()[np.unique(code, return_index=True)[1]]
+        starts: list[np.ndarray] = []
+        portion: list[int] = []
+        held = 0
+        groups = np.split(np.arange(len(distinct)), np.flatnonzero(np.diff(anchor)) + 1) if distinct else []
+        for group in groups:
+            portion += group.tolist()
+            held += sum(len(distinct[c]) for c in group.tolist())
+            if held >= PORTION or group[-1] == len(distinct) - 1:
+                starts += repeated_starts([distinct[c] for c in portion], [copies[c] for c in portion], length)
                 portion, held = [], 0
-            portion.append(code)
-            held += len(distinct[code])
-            previous = here
-        if portion:
-            for c, s in zip(portion, repeated_starts([distinct[c] for c in portion], copies[portion].tolist(), length), strict=True):
-                starts[c] = s
         # Only where runs of starts begin and end is sent on: 2 * place, and one more for an end.
-        runs = []
+        edges = []
         for s in starts:
             new = np.flatnonzero(np.diff(s, prepend=-9) > 1)
-            ends = np.append(s[new[1:] - 1], s[-1:])
-            runs.append((s[new], ends))
-        counts = np.array([len(r[0]) for r in runs], np.int64)[owners] if len(owners) else np.zeros(0, np.int64)
-        docs = np.repeat(table["doc_id"].to_numpy(), counts)
-        base = np.repeat(table["start"].to_numpy(), counts)
-        begin = base + np.concatenate([np.zeros(0, np.int64), *(runs[o][0] for o in owners.tolist())])
-        end = base + np.concatenate([np.zeros(0, np.int64), *(runs[o][1] for o in owners.tolist())])
-        docs, places = np.concatenate([docs, docs]), np.concatenate([2 * begin, 2 * end + 1])
+            edges.append(np.concatenate([2 * s[new], 2 * np.append(s[new[1:] - 1], s[-1:]) + 1]))
+        owner = np.repeat(code, held_by.value_lengths().to_numpy())
+        counts = np.array([len(e) for e in edges], np.int64)[owner] if len(owner) else owner
+        docs = np.repeat(held_by.flatten().to_numpy(), counts)
+        places = 2 * np.repeat(table["starts"].combine_chunks().flatten().to_numpy(), counts)
+        places = places + np.concatenate([np.zeros(0, np.int64), *(edges[o] for o in owner.tolist())])
         return pa.Table.from_batches([_rows(_of_documents(docs, shards), None, docs, places)]).select(["shard", "docs", "places"])
 
     return pieces.groupBy("shard").applyInArrow(find, "shard int, docs binary, places binary")

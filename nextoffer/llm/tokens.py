@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SPACE_BY_SPACE = re.compile(r" \s|\s ")
+_SPACE_BY_SPACE = r" [\s\p{Z}\x0b\x1c-\x1f\x{85}]|[\s\p{Z}\x0b\x1c-\x1f\x{85}] "
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: Characters of chunks that a worker remembers before it starts afresh.
 _REMEMBERED = 24_000_000
@@ -91,22 +91,23 @@ class ChunkEncoder:
         ids = self.flat[np.repeat(shift, lengths) + np.arange(upto[-1])]
         return np.split(ids, upto[2 * offsets[1:-1]])
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text; a null text has none."""
         if self.codes.size > _REMEMBERED:
             self._forget()
-        texts = [t or "" for t in texts]
+        texts = pc.fill_null(texts, "")
         out: list[np.ndarray] = [None] * len(texts)
-        mixed = [bool(_SPACE_BY_SPACE.search(t)) for t in texts]
-        plain = [i for i, m in enumerate(mixed) if not m]
-        if plain:
-            lists = pc.split_pattern(pa.array([texts[i] for i in plain], pa.string()), " ")
-            for i, ids in zip(plain, self._encode(lists), strict=True):
-                out[i] = ids
-        if rest := [i for i, m in enumerate(mixed) if m]:
-            lists = pa.array([_SINGLE_SPACE.split(texts[i]) for i in rest], pa.list_(pa.string()))
-            for i, ids in zip(rest, self._encode(lists), strict=True):
-                out[i] = ids
+        mixed = pc.match_substring_regex(texts, _SPACE_BY_SPACE)
+        for apart in (False, True):
+            chosen = np.flatnonzero(mixed.to_numpy(zero_copy_only=False) == apart)
+            if len(chosen):
+                some = texts.take(pa.array(chosen))
+                if apart:
+                    chunks = pa.array([_SINGLE_SPACE.split(t) for t in some.to_pylist()], pa.list_(pa.string()))
+                else:
+                    chunks = pc.split_pattern(some, " ")
+                for i, ids in zip(chosen.tolist(), self._encode(chunks), strict=True):
+                    out[i] = ids
         return out
 
 

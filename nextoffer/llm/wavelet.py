@@ -36,10 +36,10 @@ def build(ids: np.ndarray, width: int) -> dict:
         padded = np.pad(packed, (0, -len(packed) % (BLOCK // 8)))
         counts = np.bitwise_count(padded).reshape(-1, BLOCK // 8).sum(axis=1, dtype=np.int64)
         ranks.append(np.concatenate([[0], np.cumsum(counts)]).astype("<u4").tobytes())
-        low = ids[~bits]
+        low = np.compress(~bits, ids)
         zeros.append(len(low))
         planes.append(packed.tobytes())
-        ids = np.concatenate([low, ids[bits]])
+        ids = np.concatenate([low, np.compress(bits, ids)])
     return {"zeros": zeros, "planes": planes, "ranks": ranks}
 
 
@@ -103,8 +103,8 @@ class WaveletMatrix:
         for digit, (zeros, plane) in enumerate(zip(self.zeros[::-1], self.planes[::-1], strict=True)):
             bits = np.unpackbits(plane, count=self.n).view(bool)
             above = np.empty_like(ids)
-            above[~bits] = ids[:zeros]
-            above[bits] = ids[zeros:] | (1 << digit)
+            np.place(above, ~bits, ids[:zeros])
+            np.place(above, bits, ids[zeros:] | (1 << digit))
             ids = above
         return ids
 
@@ -136,7 +136,7 @@ def write_token_shards(
             return pa.RecordBatch.from_pylist([row], schema=_ARROW)
 
         for batch in blocks(batches):
-            found = bpe.encode(batch.column(1).to_pylist())
+            found = bpe.encode(batch.column(1))
             for doc_id, ids in zip(batch.column(0).to_pylist(), found, strict=True):
                 doc_ids.append(doc_id)
                 parts.append(np.append(ids, np.uint32(end_id)))
