@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextoffer.operators.temporal import training_pairs
 from nextoffer.plans.staging import staged_lines, staged_panel
-from nextoffer.sources.snapshots import Catalog, load_catalog, read_snapshot_extract, spread_small_scan
+from nextoffer.sources.snapshots import Catalog, load_catalog, read_snapshot_extract
 from nextoffer.spec import DEFAULT_SPEC, PanelSpec
 from nextoffer.workspace import table_path
 
@@ -20,8 +20,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def raw_snapshots(spark: SparkSession, folder: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """The raw text lines, spread over the cores when the scan alone would not."""
-    return spread_small_scan(read_snapshot_extract(spark, table_path(folder, "customer_snapshots"), spec))
+    """The raw text lines."""
+    return read_snapshot_extract(spark, table_path(folder, "customer_snapshots"), spec)
 
 
 def profiling_rows(spark: SparkSession, folder: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

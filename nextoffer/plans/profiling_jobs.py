@@ -496,7 +496,7 @@ def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     long = prof.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull()).select("e.*")
     ranges = long.groupBy("column_name").agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.first("bins").alias("bins"))
     width = (F.col("hi") - F.col("lo")) / F.col("bins")
-    binned = long.drop("bins").join(ranges.select("column_name", "lo", "hi", "bins"), "column_name").select(
+    binned = long.drop("bins").join(F.broadcast(ranges.select("column_name", "lo", "hi", "bins")), "column_name").select(
         "column_name",
         F.when(F.col("hi") == F.col("lo"), F.lit(0))
         .otherwise(F.least(F.floor((F.col("x") - F.col("lo")) / ((F.col("hi") - F.col("lo")) / F.col("bins"))), F.col("bins") - 1))

@@ -38,18 +38,6 @@ def read_snapshot_extract(spark: SparkSession, path: str, spec: PanelSpec = DEFA
     return require_columns(df, (spec.order,) + spec.raw_columns)
 
 
-def spread_small_scan(raw: DataFrame) -> DataFrame:
-    """Give text parsing at least one task per core.
-
-    A large extract is already split into many scan tasks and is left alone.
-    A small one can arrive as one or two row groups, and parsing 48 text
-    columns in a single task would leave the other cores idle; its lines are
-    dealt round-robin instead (the order column keeps their input order).
-    """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    return raw.repartition(cores) if raw.rdd.getNumPartitions() < cores else raw
-
-
 def require_columns(df: DataFrame, columns) -> DataFrame:
     """Fail when a required column is absent; project the required ones as text."""
     missing = [c for c in columns if c not in df.columns]

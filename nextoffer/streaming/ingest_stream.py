@@ -32,7 +32,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, panel_path: str, spec: Pa
     merged = latest
     if exists(spark, panel_path):
         stored = spark.read.parquet(panel_path).where(F.col(MONTH).isin(months)).select(*latest.columns)
-        merged = dedup_latest_line(stored.unionByName(latest), spec)
+        # A replayed micro-batch brings lines that are stored already: each line counts once.
+        merged = dedup_latest_line(stored.unionByName(latest), spec).dropDuplicates([spec.entity, spec.date, spec.order])
     # Cut the lineage to the partitions about to be replaced.
     merged = merged.checkpoint(eager=True)
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(panel_path)

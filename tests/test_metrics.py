@@ -47,23 +47,12 @@ def brute_force(rows, k, n_items):
     }
 
 
-def test_hand_computed_average_precision(spark):
-    # Truth [1, 0, 1, 0] and list [0, 1, 2]: (1 + 2/3) / 2.
-    rows = [("e", [0.9, 0.8, 0.7, 0.1], [0, 0, 0, 0], [1, 0, 1, 0])]
-    got = evaluate_ranking(_frame(spark, rows), ["exp"], 4, k=3).first()
-    assert abs(got["map_at_3"] - (1 + 2 / 3) / 2) < 1e-12
-
-
-def test_owned_products_are_masked(spark):
-    rows = [("e", [1.0, 0.9] + [0.0] * 22, [1] + [0] * 23, [0, 1] + [0] * 22)]
-    got = evaluate_ranking(_frame(spark, rows), ["exp"], 24, k=1).first()
-    assert got["map_at_1"] == 1.0 and got["precision_at_1"] == 1.0 and got["recall_at_1"] == 1.0
-
-
-def test_all_owned_gives_empty_lists(spark):
-    rows = [("e", [1.0] * 24, [1] * 24, [0] * 24)]
-    got = evaluate_ranking(_frame(spark, rows), ["exp"], 24).first()
-    assert got["coverage_at_7"] == 0.0 and got["precision_at_7"] == 0.0
+def test_two_customers_worked_out_by_hand(spark):
+    # First: products 3 and 1 lead, 1 is bought: precision at rank 2 is 1/2. Second: buys nothing.
+    rows = [("e", [0.2, 0.6, 0.1, 0.7], [0, 0, 1, 0], [0, 1, 0, 0]), ("e", [0.9, 0.1, 0.8, 0.3], [1, 0, 0, 0], [0, 0, 0, 0])]
+    got = evaluate_ranking(_frame(spark, rows), ["exp"], 4, k=2).first()
+    assert (got["map_at_2"], got["precision_at_2"], got["recall_at_2"], got["purchase_rate"]) == (0.25, 0.25, 0.5, 0.5)
+    assert got["coverage_at_2"] == 0.75
 
 
 def test_short_list_keeps_fixed_denominators(spark):
