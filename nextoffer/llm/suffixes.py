@@ -150,6 +150,38 @@ def repeated_starts(pieces: list[bytes], copies: list[int], length: int) -> list
     return found
 
 
+def repeated_starts_by_part(pieces: list[bytes], copies: list[int], length: int, most: int = PORTION) -> list[np.ndarray]:
+    """As repeated_starts, for the many pieces of one frequent anchor, without one large transform.
+
+    Equal strings hold the anchor at the same distance from their start. So the strings are
+    halved by that distance, and pieces that have become equal are taken together, until no
+    more than `most` bytes differ; a transform then compares these.
+    """
+    places = [int(anchors(np.frombuffer(p, np.uint8), length)[1][0]) for p in pieces]
+    found: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in pieces]
+    parts = [(0, length - BLOCK)]
+    while parts:
+        near, far = parts.pop()
+        owners: dict[bytes, list[tuple[int, int]]] = {}
+        for i, (piece, place) in enumerate(zip(pieces, places, strict=True)):
+            first, last = max(0, place - far), min(len(piece) - length, place - near)
+            if first <= last:
+                owners.setdefault(piece[first : last + length], []).append((i, first))
+        if sum(map(len, owners)) > most and near < far:
+            middle = (near + far) // 2
+            parts += [(near, middle), (middle + 1, far)]
+            continue
+        held = [sum(copies[i] for i, _ in at) for at in owners.values()]
+        if near == far:  # single strings, of which equal ones are together
+            starts = [np.arange(int(n > 1)) for n in held]
+        else:
+            starts = repeated_starts(list(owners), held, length) if owners else []
+        for at, again in zip(owners.values(), starts, strict=True):
+            for i, first in at:
+                found[i].append(first + again)
+    return [np.sort(np.concatenate(f)) for f in found]
+
+
 def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     """Texts without the bytes of any string of `length` bytes that also starts elsewhere.
 
@@ -208,16 +240,27 @@ def _repeated(pieces: DataFrame, length: int, shards: int) -> DataFrame:
         copies = np.bincount(code, held_by.value_lengths().to_numpy(), len(distinct)).astype(np.int64).tolist()
         # Distinct pieces are numbered in order of anchor; only those of one anchor can share strings.
         anchor = table["anchor"].to_numpy()[np.unique(code, return_index=True)[1]]
-        starts: list[np.ndarray] = []
+        starts: list[np.ndarray] = [np.zeros(0, np.int64)] * len(distinct)
         portion: list[int] = []
         held = 0
+
+        def resolve(chosen: list[int], search=repeated_starts) -> None:
+            for c, s in zip(chosen, search([distinct[c] for c in chosen], [copies[c] for c in chosen], length), strict=True):
+                starts[c] = s
+
         groups = np.split(np.arange(len(distinct)), np.flatnonzero(np.diff(anchor)) + 1) if distinct else []
         for group in groups:
-            portion += group.tolist()
-            held += sum(len(distinct[c]) for c in group.tolist())
-            if held >= PORTION or group[-1] == len(distinct) - 1:
-                starts += repeated_starts([distinct[c] for c in portion], [copies[c] for c in portion], length)
+            size = sum(len(distinct[c]) for c in group.tolist())
+            if size > PORTION:
+                resolve(group.tolist(), repeated_starts_by_part)
+                continue
+            if held + size > PORTION:
+                resolve(portion)
                 portion, held = [], 0
+            portion += group.tolist()
+            held += size
+        if portion:
+            resolve(portion)
         # Only where runs of starts begin and end is sent on: 2 * place, and one more for an end.
         edges = []
         for s in starts:
