@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 _SPACE_BY_SPACE = r" [\s\p{Z}\x0b\x1c-\x1f\x{85}]|[\s\p{Z}\x0b\x1c-\x1f\x{85}] "
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: Characters of chunks that a worker remembers before it starts afresh.
-_REMEMBERED = 24_000_000
+_REMEMBERED = 8_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -118,7 +118,7 @@ def encoder(path: str) -> ChunkEncoder:
     return ChunkEncoder(path)
 
 
-def blocks(batches: Iterator[pa.RecordBatch], text: int = 1, size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+def blocks(batches: Iterator[pa.RecordBatch], text: int = 1, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into slices of at most `size` bytes of text; a longer text stands alone."""
     for batch in batches:
         start, held = 0, 0
