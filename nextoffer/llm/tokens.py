@@ -11,7 +11,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,8 @@ _SPACE_BY_SPACE = r" [\s\p{Z}\x0b\x1c-\x1f\x{85}]|[\s\p{Z}\x0b\x1c-\x1f\x{85}] "
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: Characters of chunks that a worker remembers before it starts afresh.
 _REMEMBERED = 8_000_000
+#: New chunks encoded in one call, which costs far less than a call for each.
+_JOINED = 64
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -49,20 +51,39 @@ class ChunkEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self.tokenizer.get_vocab_size()
+        self.begins = np.array([(self.tokenizer.id_to_token(i) or "").startswith("\u0120") for i in range(self.vocabulary)])
         self._forget()
 
     def _forget(self) -> None:
         self.codes = _Codes()
         self.flat = np.empty(0, np.uint32)
+        self.starts = np.empty(0, np.int64)
         self.lengths = np.empty(0, np.int32)
 
-    def _learn(self) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(self.codes.new, add_special_tokens=False)]
-        self.codes.new = []
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and how many each has."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int32, len(found))
-        flat = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
-        self.flat = np.concatenate([self.flat, flat])
-        self.lengths = np.concatenate([self.lengths, lengths])
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
+
+    def _learn(self) -> None:
+        """Encode the new chunks: those with a space only in front as running text, in which
+        each id that begins with a space begins a chunk, and the rest one by one."""
+        new, self.codes.new = self.codes.new, []
+        spaced = np.fromiter((c.rfind(" ") == 0 and not c[1:2].isspace() and not c[-1].isspace() for c in new), bool, len(new))
+        running = list(compress(new, spaced))
+        flat, _ = self._ids(["".join(running[i : i + _JOINED]) for i in range(0, len(running), _JOINED)])
+        starts = np.flatnonzero(self.begins[flat])
+        rest, lengths = self._ids(list(compress(new, ~spaced)))
+        for name, first, second in (
+            ("lengths", np.diff(starts, append=len(flat)), lengths),
+            ("starts", starts, len(flat) + np.cumsum(lengths) - lengths),
+        ):
+            known = getattr(self, name)
+            found = np.empty(len(new), known.dtype)
+            found[spaced], found[~spaced] = first, second
+            setattr(self, name, np.concatenate([known, found + len(self.flat) * (name == "starts")]))
+        self.flat = np.concatenate([self.flat, flat, rest])
 
     def _codes(self, chunks: pa.StringArray) -> np.ndarray:
         """Two codes for each chunk: a full stop or comma after a last letter is a token of its own."""
@@ -87,7 +108,7 @@ class ChunkEncoder:
         codes = codes.ravel()
         lengths = self.lengths[codes]
         upto = np.concatenate([[0], np.cumsum(lengths)])
-        shift = (np.cumsum(self.lengths) - self.lengths)[codes] - upto[:-1]
+        shift = self.starts[codes] - upto[:-1]
         ids = self.flat[np.repeat(shift, lengths) + np.arange(upto[-1])]
         return np.split(ids, upto[2 * offsets[1:-1]])
 
