@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nextoffer.operators.temporal import training_pairs
-from nextoffer.plans.staging import staged_lines, staged_panel
+from nextoffer.plans.staging import staged_latest_month, staged_lines, staged_panel
 from nextoffer.sources.snapshots import Catalog, load_catalog, read_snapshot_extract
 from nextoffer.spec import DEFAULT_SPEC, PanelSpec
 from nextoffer.workspace import table_path
@@ -34,6 +34,11 @@ def panel(spark: SparkSession, folder: str, spec: PanelSpec = DEFAULT_SPEC) -> D
     return staged_panel(spark, table_path(folder, "customer_snapshots"), spec)
 
 
+def latest_month(spark: SparkSession, folder: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The panel's rows of its latest month."""
+    return staged_latest_month(spark, table_path(folder, "customer_snapshots"), spec)
+
+
 def catalog(spark: SparkSession, folder: str, spec: PanelSpec = DEFAULT_SPEC) -> Catalog:
     return load_catalog(spark, table_path(folder, "products"), spec)
 

@@ -17,7 +17,7 @@ from nextoffer.operators.panel import final_month, flags_array, snapshot_panel
 from nextoffer.operators.popularity import popularity_model, prior_table, with_prior_scores
 from nextoffer.operators.temporal import require_both_splits, training_pairs
 from nextoffer.plans import inputs
-from nextoffer.plans.staging import staged_panel
+from nextoffer.plans.staging import staged_panel, write_by_month
 from nextoffer.sources.snapshots import load_catalog, read_snapshot_extract
 from nextoffer.spec import DEFAULT_SPEC, PanelSpec
 from nextoffer.workspace import run_dir, table_path
@@ -25,17 +25,6 @@ from nextoffer.workspace import run_dir, table_path
 # ---------------------------------------------------------------- ingest
 
 
-def write_panel(panel: DataFrame, out_path: str, spec: PanelSpec = DEFAULT_SPEC) -> None:
-    """Write the panel partitioned by snapshot month, replacing any earlier output."""
-    (
-        panel.withColumn("snapshot_month", F.date_format(spec.date, "yyyy-MM"))
-        .sortWithinPartitions("snapshot_month")
-        .write.mode("overwrite")
-        .partitionBy("snapshot_month")
-        .parquet(out_path)
-    )
-
-
 def read_panel(spark: SparkSession, path: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     return spark.read.parquet(path).select(*spec.panel_columns)
 
@@ -46,7 +35,7 @@ def run_ingest(spark: SparkSession, extract_path: str, out_path: str, spec: Pane
     Fails when a required column is missing or when no row survives cleaning.
     """
     raw = read_snapshot_extract(spark, extract_path, spec)
-    write_panel(snapshot_panel(raw, spec), out_path, spec)
+    write_by_month(snapshot_panel(raw, spec), out_path, spec)
     written = spark.read.parquet(out_path) if _has_files(spark, out_path) else None
     if written is None or written.isEmpty():
         raise ValueError("no snapshot row survived cleaning")
@@ -152,16 +141,19 @@ def popularity_by_segment_map(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- recommend
 
 
-def recommend_for_final_month(panel: DataFrame, items, spec: PanelSpec = DEFAULT_SPEC, k: int = 7) -> DataFrame:
+def recommend_for_final_month(
+    panel: DataFrame, items, spec: PanelSpec = DEFAULT_SPEC, k: int = 7, latest: DataFrame | None = None
+) -> DataFrame:
     """(ncodpers, rank, product, score) for every customer on the latest date.
 
     Scores are the prior over all pairs (both splits); owned products are left
-    out and a null flag counts as not owned.
+    out and a null flag counts as not owned.  ``latest`` may give the panel's
+    latest month where that can be read without the others.
     """
     pairs = training_pairs(panel, items, spec)
     model = popularity_model(pairs, len(items))
     names = F.array(*[F.lit(p) for p in items])
-    rows = final_month(panel, spec).select(spec.entity, flags_array(spec, items).alias("owned"))
+    rows = final_month(panel if latest is None else latest, spec).select(spec.entity, flags_array(spec, items).alias("owned"))
     rec = with_prior_scores(rows, model).select(spec.entity, F.explode(recommendation_list("scores", "owned", names, k)).alias("r"))
     return rec.select(spec.entity, F.col("r.rank").alias("rank"), F.col("r.product").alias("product"), F.col("r.score").alias("score"))
 
@@ -183,4 +175,4 @@ def recommend_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_next_month_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same recommendations as a lazy plan, without writing a table."""
     cat = inputs.catalog(spark, data_dir)
-    return recommend_for_final_month(inputs.panel(spark, data_dir), cat.products)
+    return recommend_for_final_month(inputs.panel(spark, data_dir), cat.products, latest=inputs.latest_month(spark, data_dir))

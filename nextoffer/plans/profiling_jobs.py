@@ -117,7 +117,7 @@ def product_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     ever = lines.groupBy(SPEC.entity).agg(*[F.max(F.col(c)).alias(c) for c in items]).agg(
         *[F.count_if(F.col(c) == 1).alias(f"e{i}") for i, c in enumerate(items)]
     )
-    fin = final_month(inputs.panel(spark, data_dir), SPEC).agg(
+    fin = final_month(inputs.latest_month(spark, data_dir), SPEC).agg(
         *[F.count_if(F.col(c) == 1).alias(f"f{i}") for i, c in enumerate(items)],
         *[F.count(c).alias(f"fk{i}") for i, c in enumerate(items)],
     )
@@ -518,7 +518,7 @@ def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def portfolio_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of the number of products held by complete final-month customers."""
     cat = inputs.catalog(spark, data_dir)
-    fin = final_month(inputs.panel(spark, data_dir), SPEC)
+    fin = final_month(inputs.latest_month(spark, data_dir), SPEC)
     complete = F.lit(True)
     for c in cat.products:
         complete = complete & F.col(c).isNotNull()
@@ -537,7 +537,7 @@ def portfolio_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def coownership_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jaccard similarity of owner sets for every ordered pair of products (complete final month)."""
     cat = inputs.catalog(spark, data_dir)
-    fin = complete_rows(final_month(inputs.panel(spark, data_dir), SPEC), SPEC)
+    fin = complete_rows(final_month(inputs.latest_month(spark, data_dir), SPEC), SPEC)
     # Each portfolio as a bit mask; identical portfolios are counted together first.
     mask = sum((F.col(c).cast("long") * F.lit(1 << i) for i, c in enumerate(cat.products[1:], start=1)), F.col(cat.products[0]).cast("long"))
     portfolios = fin.groupBy(mask.alias("mask")).agg(F.count(F.lit(1)).alias("n"))

@@ -25,6 +25,7 @@ from nextoffer.sources.snapshots import read_snapshot_extract
 from nextoffer.spec import DEFAULT_SPEC, PanelSpec
 from nextoffer.workspace import run_dir
 
+MONTH = "snapshot_month"
 _LOCK = threading.Lock()
 _STAGED: dict[tuple, "StagedSnapshots"] = {}
 
@@ -48,6 +49,16 @@ def _fingerprint(spark: SparkSession, path: str) -> tuple:
     return tuple(sorted(out))
 
 
+def write_by_month(panel: DataFrame, path: str, spec: PanelSpec = DEFAULT_SPEC) -> None:
+    """Write the panel partitioned by snapshot month, replacing any earlier output.
+
+    Rebalancing brings a month's rows together and splits a large month by size, so
+    that a month has a few full files instead of one from every task.
+    """
+    by_month = panel.withColumn(MONTH, F.date_format(spec.date, "yyyy-MM")).hint("rebalance", F.col(MONTH))
+    by_month.write.mode("overwrite").partitionBy(MONTH).parquet(path)
+
+
 def stage_snapshots(spark: SparkSession, extract_path: str, spec: PanelSpec = DEFAULT_SPEC) -> StagedSnapshots:
     """Write the cleaned lines and the panel of an extract (or reuse this application's copy)."""
     key = (spark.sparkContext.applicationId, extract_path, spec, _fingerprint(spark, extract_path))
@@ -61,12 +72,7 @@ def stage_snapshots(spark: SparkSession, extract_path: str, spec: PanelSpec = DE
         clean_lines(raw, spec, extras=True).write.mode("overwrite").parquet(staged.lines_path)
         lines = spark.read.parquet(staged.lines_path)
         panel = dedup_latest_line(lines, spec).select(*spec.panel_columns)
-        (
-            panel.withColumn("snapshot_month", F.date_format(spec.date, "yyyy-MM"))
-            .write.mode("overwrite")
-            .partitionBy("snapshot_month")
-            .parquet(staged.panel_path)
-        )
+        write_by_month(panel, staged.panel_path, spec)
         _STAGED[key] = staged
         return staged
 
@@ -79,3 +85,10 @@ def staged_lines(spark: SparkSession, extract_path: str, spec: PanelSpec = DEFAU
 def staged_panel(spark: SparkSession, extract_path: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """The de-duplicated panel (45 columns)."""
     return spark.read.parquet(stage_snapshots(spark, extract_path, spec).panel_path).select(*spec.panel_columns)
+
+
+def staged_latest_month(spark: SparkSession, extract_path: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The panel's rows of its latest month; the scan opens no other month's files."""
+    panel = spark.read.parquet(stage_snapshots(spark, extract_path, spec).panel_path)
+    last = panel.agg(F.max(MONTH)).first()[0]
+    return panel.where(F.col(MONTH) == F.lit(last)).select(*spec.panel_columns)

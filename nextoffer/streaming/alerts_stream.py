@@ -1,13 +1,14 @@
 """Continuous alerting over the request and prediction logs read as streams.
 
 Rows shipped more than ten minutes after their event time are late: they are
-excluded from every rule and counted per table.  The remaining rows are
-de-duplicated within the watermark (a re-shipped call counts once) and each
+split off first, counted per table and excluded from every rule.  The remaining
+rows are de-duplicated within the watermark (a re-shipped call counts once) and each
 micro-batch adds five-minute partial aggregates to a small step table.  The
 alert state machine runs over the summed steps (one row per five minutes), and
 a state change is appended once every window it depends on is closed: no later
-on-time row can have an event time before (latest shipping time - 10 minutes).
-When the input is exhausted, the remaining evaluation times are flushed.
+on-time row can have an event time before (latest shipping time - 10 minutes),
+where the log that lags behind the other decides.  The remaining evaluation times
+are written once the caller declares the logs closed.
 
 Every file a micro-batch writes is named by its batch id and replaced on
 replay, and changes already written are never written again, so a stop and
@@ -27,6 +28,9 @@ from nextoffer.streaming.common import exists, run_to_end, stream_source
 from nextoffer.workspace import run_dir, table_path
 
 LATENESS = timedelta(minutes=10)
+API, PREDICTIONS = "api_requests", "prediction_log"
+#: Columns of either log that the rules need.
+RULE_COLUMNS = {"ts": "timestamp", "logged_at": "timestamp", "status_code": "int", "endpoint": "string", "duration_s": "double", "age": "int"}
 TRANSITIONS_SCHEMA = "rule string, ts timestamp, state string"
 
 
@@ -53,16 +57,17 @@ def _summed_steps(steps: DataFrame) -> DataFrame:
     )
 
 
-def emit_transitions(spark: SparkSession, out_dir: str, tag: str, final: bool) -> None:
-    """Append the state changes that are settled and not yet written."""
+def emit_transitions(spark: SparkSession, out_dir: str, tag: str, closed: bool) -> None:
+    """Append the state changes that are settled and not yet written; all are if the logs are closed."""
     steps, bounds = _read(spark, f"{out_dir}/steps"), _read(spark, f"{out_dir}/bounds")
     if steps is None or bounds is None:
         return
-    b = bounds.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.max("shipped").alias("shipped")).first()
-    if b["lo"] is None:
+    logs = bounds.groupBy("src").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.max("shipped").alias("shipped"))
+    b = logs.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.min("shipped").alias("shipped"), F.count("*").alias("logs")).first()
+    if not b["logs"] or not closed and b["logs"] < 2:
         return
     changes = mj.alert_transitions(mj.alert_conditions(_summed_steps(steps), b["lo"], b["hi"]))
-    if not final:
+    if not closed:
         changes = changes.where(F.col("ts") <= F.lit(b["shipped"] - LATENESS))
     written = _read(spark, f"{out_dir}/transitions")
     if written is not None:
@@ -72,47 +77,52 @@ def emit_transitions(spark: SparkSession, out_dir: str, tag: str, final: bool) -
     changes.write.mode("overwrite").parquet(f"{out_dir}/transitions/part={tag}")
 
 
-def process_batch(spark: SparkSession, api: DataFrame, pred: DataFrame, batch_id: int, out_dir: str) -> None:
+def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Count late rows, add step aggregates and event-time bounds, emit settled changes."""
     part = f"batch={batch_id}"
-    late = api.select(F.lit("api_requests").alias("table"), _late().alias("late")).unionByName(
-        pred.select(F.lit("prediction_log").alias("table"), _late().alias("late"))
+    batch.groupBy("src").agg(F.count_if("late").alias("late_rows")).write.mode("overwrite").parquet(f"{out_dir}/late_counts/{part}")
+    kept = batch.where(~F.col("late"))
+    steps = mj.step_aggregates(kept.where(F.col("src") == API), kept.where(F.col("src") == PREDICTIONS))
+    steps.write.mode("overwrite").parquet(f"{out_dir}/steps/{part}")
+    kept.groupBy("src").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"), F.max("logged_at").alias("shipped")).write.mode(
+        "overwrite"
+    ).parquet(f"{out_dir}/bounds/{part}")
+    emit_transitions(spark, out_dir, f"b{batch_id}", closed=False)
+
+
+def _log_rows(log: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """On-time rows once per key, and every late row, with the columns that the rules need."""
+    late = F.coalesce(_late(), F.lit(False))
+    once = log.where(~late).withWatermark("ts", "10 minutes").dropDuplicatesWithinWatermark(keys)
+    columns = [F.col(c) if c in log.columns else F.lit(None).cast(t).alias(c) for c, t in RULE_COLUMNS.items()]
+    return once.select(F.lit(name).alias("src"), F.lit(False).alias("late"), *columns).unionByName(
+        log.where(late).select(F.lit(name).alias("src"), F.lit(True).alias("late"), *columns)
     )
-    late.groupBy("table").agg(F.count_if("late").cast("bigint").alias("late_rows")).write.mode("overwrite").parquet(f"{out_dir}/late_counts/{part}")
-    api_ok, pred_ok = api.where(~_late()), pred.where(~_late())
-    mj.step_aggregates(api_ok, pred_ok).write.mode("overwrite").parquet(f"{out_dir}/steps/{part}")
-    api_ok.select("ts", "logged_at").unionByName(pred_ok.select("ts", "logged_at")).agg(
-        F.min("ts").alias("lo"), F.max("ts").alias("hi"), F.max("logged_at").alias("shipped")
-    ).write.mode("overwrite").parquet(f"{out_dir}/bounds/{part}")
-    emit_transitions(spark, out_dir, f"b{batch_id}", final=False)
 
 
-def run_alert_stream(spark: SparkSession, api_path: str, pred_path: str, out_dir: str, max_files: int | None = None) -> DataFrame:
-    """Run the alert rules over both logs as one stream; return every state change written."""
+def run_alert_stream(
+    spark: SparkSession, api_path: str, pred_path: str, out_dir: str, max_files: int | None = None, closed: bool = False
+) -> DataFrame:
+    """Run the alert rules over what both logs hold now; return every state change written.
+
+    Run again with the same ``out_dir`` to go on where the last run stopped.  ``closed`` says
+    that neither log will grow any more, so that the last evaluation times are written too.
+    """
     api = stream_source(spark, api_path, max_files).withColumn("endpoint", mon.endpoint(F.col("path")))
     pred = stream_source(spark, pred_path, max_files)
-    api = api.withWatermark("ts", "10 minutes").dropDuplicatesWithinWatermark(["event_id"])
-    pred = pred.withWatermark("ts", "10 minutes").dropDuplicatesWithinWatermark(["event_id", "item_pos"])
-    cols = ["src", "ts", "logged_at", "status_code", "endpoint", "duration_s", "age"]
-    unified = api.select(
-        F.lit("api").alias("src"), "ts", "logged_at", "status_code", "endpoint", "duration_s", F.lit(None).cast("int").alias("age")
-    ).unionByName(
-        pred.select(
-            F.lit("pred").alias("src"), "ts", "logged_at", F.lit(None).cast("int").alias("status_code"), F.lit(None).cast("string").alias("endpoint"),
-            F.lit(None).cast("double").alias("duration_s"), "age",
-        )
-    ).select(*cols)
+    rows = _log_rows(api, API, ["event_id"]).unionByName(_log_rows(pred, PREDICTIONS, ["event_id", "item_pos"]))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            process_batch(spark, batch.where(F.col("src") == "api"), batch.where(F.col("src") == "pred"), batch_id, out_dir)
+            process_batch(spark, batch, batch_id, out_dir)
         finally:
             batch.unpersist()
 
-    query = unified.writeStream.foreachBatch(each).option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start()
+    query = rows.writeStream.foreachBatch(each).option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start()
     run_to_end(query)
-    emit_transitions(spark, out_dir, "final", final=True)
+    if closed:
+        emit_transitions(spark, out_dir, "final", closed=True)
     written = _read(spark, f"{out_dir}/transitions")
     if written is None:
         return spark.createDataFrame([], TRANSITIONS_SCHEMA)
@@ -121,10 +131,10 @@ def run_alert_stream(spark: SparkSession, api_path: str, pred_path: str, out_dir
 
 def late_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Late rows per table over all micro-batches."""
-    return spark.read.parquet(f"{out_dir}/late_counts").groupBy("table").agg(F.sum("late_rows").alias("late_rows"))
+    return spark.read.parquet(f"{out_dir}/late_counts").groupBy(F.col("src").alias("table")).agg(F.sum("late_rows").alias("late_rows"))
 
 
 def alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert state changes of the streaming rules over the folder's logs."""
     out = run_dir(spark, "alert-stream")
-    return run_alert_stream(spark, table_path(data_dir, "api_requests"), table_path(data_dir, "prediction_log"), out)
+    return run_alert_stream(spark, table_path(data_dir, "api_requests"), table_path(data_dir, "prediction_log"), out, closed=True)
