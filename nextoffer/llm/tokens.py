@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 _SPACE_BY_SPACE = r" [\s\p{Z}\x0b\x1c-\x1f\x{85}]|[\s\p{Z}\x0b\x1c-\x1f\x{85}] "
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: Characters of chunks that a worker remembers before it starts afresh.
-_REMEMBERED = 8_000_000
+_REMEMBERED = 4_000_000
 #: New chunks encoded in one call, which costs far less than a call for each.
 _JOINED = 64
 
