@@ -29,14 +29,18 @@ SYLLABLES = {
 
 _PERSON = rf"(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+_ADDRESS = rf"(?:{_OCTET}\.){{3}}{_OCTET}"
+_CARD = r"\d{4}(?:[ -]?\d{4}){3}"
+#: A space within a phone number: no address or card number follows it, and the number isn't
+#: complete before it, which it is with 11 digits or more of which the last three are together.
+_GAP = rf" (?<!{r'\d[ .()-]{0,2}' * 8}\d{{3}} )(?!{_ADDRESS}(?!\d)|{_CARD}(?![ -]?\d))"
 #: Everything that is replaced. It begins at the start of a word, so most positions fail at once.
 ENTITY = (
     r"(?<![\p{L}\p{N}._+-])(?:"
     r"[\p{L}\p{N}][\p{L}\p{N}._+-]*+@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}"
-    r"|\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}"
+    rf"|\+\d{{1,3}}[ .-]?(?:\(\d{{2,4}}\)|\d{{2,4}})(?:(?:{_GAP}|[.-]?)\d{{2,4}}){{2,3}}"
     r"|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}"
-    rf"|(?:{_OCTET}\.){{3}}{_OCTET}"
-    r"|\d{4}(?:[ -]?\d{4}){3}"
+    rf"|{_ADDRESS}|{_CARD}"
     r"|[0-9A-Fa-f]{32,64}|AKIA[0-9A-Z]{16}"
     r"|(?<=(?i:password|passwd|secret|api_key|token) ?[=:] ?[\"']?)[\p{L}\p{N}_-]{8,}"
     rf"|{_PERSON}"
