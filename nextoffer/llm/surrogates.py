@@ -47,6 +47,9 @@ ENTITY = (
     r")(?![\p{L}\p{N}])"
 )
 
+#: A name without a title ends with its word, and isn't the beginning of an e-mail address.
+_NAME_END = r")(?![\p{L}\p{N}]|[\p{L}\p{N}._+-]*+@)"
+
 
 def _kind(found: Column) -> Column:
     return (
@@ -160,17 +163,44 @@ def _written(found: Column, kind: Column, surrogate: Column) -> Column:
     start = F.struct(F.lit("").alias("text"), F.lit(1).alias("i"))
     return (
         F.when(kind.isin("phone", "card"), F.aggregate(F.split(found, ""), start, put, lambda s: s["text"]))
-        .when(kind.isin("m", "f"), F.concat(F.regexp_extract(found, r"^\S+ ", 0), surrogate))
         .when(found == F.upper(found), F.upper(surrogate)).otherwise(surrogate)
     )
 
 
+def _mentions(people: DataFrame) -> DataFrame:
+    """All ways in which each document may name its people, and what takes their place.
+
+    Takes doc_id, found (a name after its title), kind, pos and surrogate. A full name may
+    also stand without its title, and its surname with or without one; of a name that several
+    people share, surnames of full names go first, then names known only alone, then given
+    names, and of equals the one found first.
+    """
+    title, name, new = F.regexp_extract("found", r"^\S+ ", 0), F.regexp_replace("found", r"^\S+ ", ""), F.col("surrogate")
+
+    def way(rank: int, title: Column, part: int | None = None) -> Column:
+        old_part, new_part = (x if part is None else F.element_at(F.split(x, " "), part) for x in (name, new))
+        return F.struct(title.alias("title"), old_part.alias("name"), F.struct(F.lit(rank).alias("rank"), "pos", new_part.alias("new")).alias("best"))
+
+    bare = F.lit("")
+    ways = F.when(name.contains(" "), F.array(way(0, title), way(0, bare), way(1, bare, -1), way(3, bare, 1))).otherwise(
+        F.array(way(2, title), way(2, bare)))
+    return (
+        people.select("doc_id", "kind", F.explode(ways).alias("way")).groupBy("doc_id", "kind", "way.name")
+        .agg(F.min("way.best").alias("best"), F.collect_set("way.title").alias("titles"))
+        .select("doc_id", "name", "best", F.explode("titles").alias("title"))
+        .select("doc_id", F.concat("title", "name").alias("found"), (F.col("title") == "").alias("bare"),
+                F.col("best").withField("new", F.concat("title", "best.new")).alias("best"))
+    )
+
+
 def replace_personal_data(docs: DataFrame, key: str = "surrogates", count: str = "n_replaced") -> DataFrame:
     """All documents with their columns, personal data in `text` replaced, and their `count`.
 
     Finds e-mail and IP addresses, phone and card numbers, keys and passwords, and names after
     a title. `key` is the secret that surrogates depend on. Names count as the same person if
-    gender and full name agree, whatever their case. Texts without any, null and empty ones
+    gender and full name agree. Where a document names someone again without the title, or by
+    surname or given name alone, that part of the same surrogate is put in, also where the
+    name is an ordinary word; different people's surrogates may share a part. Texts without any, null and empty ones
     stay as they are with a count of 0; rows that repeat a doc_id are each replaced; a column
     named like `count` is overwritten. Only texts that hold something to replace are shuffled.
     """
@@ -178,18 +208,30 @@ def replace_personal_data(docs: DataFrame, key: str = "surrogates", count: str =
     has_any = F.coalesce(F.col("text").rlike(ENTITY), F.lit(False))
     matches = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
     found = (
-        docs.where(has_any).select("doc_id", F.explode(F.array_distinct(matches)).alias("found"))
-        .withColumn("kind", _kind(F.col("found"))).withColumn("identity", _identity(F.col("kind"), F.col("found"))).distinct()
+        docs.where(has_any).select("doc_id", F.posexplode(F.array_distinct(matches)).alias("pos", "found"))
+        .groupBy("doc_id", "found").agg(F.min("pos").alias("pos"))
+        .withColumn("kind", _kind(F.col("found"))).withColumn("identity", _identity(F.col("kind"), F.col("found")))
     )
     checkpoint_root(docs.sparkSession)
     found = found.checkpoint()
+    known = found.join(assign_surrogates(found, key), ["kind", "identity"])
+    is_name = F.col("kind").isin("m", "f")
+    written = _written(F.col("found"), F.col("kind"), F.col("surrogate"))
+    others = known.where(~is_name).select(
+        "doc_id", "found", F.lit(False).alias("bare"), F.struct(F.lit(-1).alias("rank"), "pos", written.alias("new")).alias("best"))
     per_doc = (
-        found.join(assign_surrogates(found, key), ["kind", "identity"])
+        others.union(_mentions(known.where(is_name)))
+        .groupBy("doc_id", "found").agg(F.min("best")["new"].alias("new"), F.max("bare").alias("bare"))
         .groupBy(F.col("doc_id").alias("_doc_id"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("found", _written(F.col("found"), F.col("kind"), F.col("surrogate"))))).alias("_new"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("found", "new"))).alias("_new"),
+             F.collect_list(F.when(F.col("bare"), F.col("found"))).alias("_names"))
     )
+    # In descending order a full name comes before the given name that it begins with.
+    names = F.concat(F.lit(ENTITY + r"|(?<![\p{L}\p{N}])(?=\p{Lu})(?:"), F.array_join(F.sort_array("_names", asc=False), "|"), F.lit(_NAME_END))
+    pattern = F.when(F.size("_names") > 0, names).otherwise(ENTITY)
+    matches = F.regexp_extract_all("text", pattern, F.lit(0))
     pieces = F.zip_with(
-        F.split("text", ENTITY, -1), F.transform(matches, lambda m: F.element_at("_new", m)),
+        F.split("text", pattern, -1), F.transform(matches, lambda m: F.coalesce(F.element_at("_new", m), m)),
         lambda piece, new: F.concat(piece, F.coalesce(new, F.lit(""))),
     )
     columns = [F.array_join(pieces, "").alias("text") if c == "text" else F.col(c) for c in docs.columns]
