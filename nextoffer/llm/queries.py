@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextoffer.llm import language, mixing, near_vectors, neighbours, packing, passages, simhash, suffixes, surrogates, wavelet
+from nextoffer.llm import language, mixing, near_vectors, neighbours, packing, passages, quality, simhash, suffixes, surrogates, wavelet
 from nextoffer.llm.tokens import tokenizer_file
 from nextoffer.workspace import run_dir, table_path
 
@@ -44,6 +44,17 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify(docs.select("doc_id", "held_out", "text"), profiles).drop("text")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for quality, learning from the labels of two thirds of them."""
+    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    model = quality.learn_quality(docs, labels, quality.learn_word_vectors(docs))
+    return quality.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents whose SimHash fingerprints differ in at most four bits."""
     return simhash.near_duplicates(spark.read.parquet(table_path(data_dir, "documents")))
