@@ -8,51 +8,80 @@ checkpoint directory and return the table read back.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextoffer.functions.cleaning import date_value
 from nextoffer.functions.ranking import recommendation_list
 from nextoffer.operators.evaluation import evaluate_ranking, ranking_metrics
-from nextoffer.operators.panel import final_month, flags_array, snapshot_panel
+from nextoffer.operators.panel import clean_lines, dedup_latest_line, final_month, flags_array, snapshot_panel
 from nextoffer.operators.popularity import popularity_model, prior_table, with_prior_scores
 from nextoffer.operators.temporal import require_both_splits, training_pairs
 from nextoffer.plans import inputs
-from nextoffer.plans.staging import staged_panel, write_by_month
-from nextoffer.sources.snapshots import load_catalog, read_snapshot_extract
+from nextoffer.sources.snapshots import read_csv_extract
+from nextoffer.sources.store import StoredTable, replace_table
 from nextoffer.spec import DEFAULT_SPEC, PanelSpec
-from nextoffer.workspace import run_dir, table_path
+from nextoffer.workspace import compilable_stages, lasting_dir, run_dir
 
 # ---------------------------------------------------------------- ingest
 
 
-def read_panel(spark: SparkSession, path: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    return spark.read.parquet(path).select(*spec.panel_columns)
+def date_key(spec: PanelSpec = DEFAULT_SPEC):
+    """The stored panel's parts: one for each snapshot date."""
+    return F.date_format(spec.date, "yyyy-MM-dd")
 
 
-def run_ingest(spark: SparkSession, extract_path: str, out_path: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Clean the raw extract, keep the last line per customer and date, write the panel.
+def store_panel(panel: DataFrame, panel_path: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Store a panel in place of an earlier one at the same path, which stays if no row survived cleaning."""
+    stored = StoredTable(panel.sparkSession, panel_path)
+    try:
+        with compilable_stages(panel.sparkSession):
+            stored.replace(panel.select(*spec.panel_columns), date_key(spec), parts="*")
+    except ValueError:
+        raise ValueError("no snapshot row survived cleaning") from None
+    return stored.read().select(*spec.panel_columns)
 
-    Fails when a required column is missing or when no row survives cleaning.
-    """
-    raw = read_snapshot_extract(spark, extract_path, spec)
-    write_by_month(snapshot_panel(raw, spec), out_path, spec)
-    written = spark.read.parquet(out_path) if _has_files(spark, out_path) else None
-    if written is None or written.isEmpty():
-        raise ValueError("no snapshot row survived cleaning")
-    return read_panel(spark, out_path, spec)
+
+def run_ingest(raw: DataFrame, panel_path: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Clean raw lines, keep the last one per customer and date, and store the panel."""
+    return store_panel(snapshot_panel(raw, spec), panel_path, spec)
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hpath))
+def run_csv_ingest(spark: SparkSession, csv_path: str, panel_path: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """As :func:`run_ingest` for an extract delivered as CSV files.
+
+    The cleaned lines are written once, so that text is parsed once and a line's position can't
+    differ between finding the last line and taking it.
+    """
+    lines = f"{run_dir(spark, 'csv-lines')}/lines"
+    with compilable_stages(spark):
+        clean_lines(read_csv_extract(spark, csv_path, spec), spec).write.parquet(lines)
+    return store_panel(dedup_latest_line(spark.read.parquet(lines), spec), panel_path, spec)
 
 
 def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned panel of the folder's snapshot extract, written and read back."""
-    out = run_dir(spark, "panel") + "/panel"
-    return run_ingest(spark, table_path(data_dir, "customer_snapshots"), out)
+    return run_ingest(inputs.raw_snapshots(spark, data_dir), lasting_dir(spark, "panel", data_dir))
+
+
+def backfill_dates(raw: DataFrame, panel_path: str, dates, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Reload chosen snapshot dates (yyyy-mm-dd) from raw lines into a stored panel.
+
+    Each chosen date is replaced as a whole by what :func:`run_ingest` gives for it; all others,
+    also of the same months, keep their files.  Lines of other dates are left out before anything
+    else is parsed.  Fails, leaving the panel as it is, when no line has a chosen date.
+    """
+    dates = sorted({str(d) for d in dates})
+    chosen = raw.where(date_value(spec.date).isin([date.fromisoformat(d) for d in dates]))
+    stored = StoredTable(raw.sparkSession, panel_path)
+    try:
+        with compilable_stages(raw.sparkSession):
+            stored.replace(snapshot_panel(chosen, spec), date_key(spec), parts=dates)
+    except ValueError:
+        raise ValueError(f"the extract has no valid line dated {', '.join(dates)}") from None
+    return stored.read().select(*spec.panel_columns)
 
 
 # ---------------------------------------------------------------- pairs
@@ -158,18 +187,9 @@ def recommend_for_final_month(
     return rec.select(spec.entity, F.col("r.rank").alias("rank"), F.col("r.product").alias("product"), F.col("r.score").alias("score"))
 
 
-def run_recommend(spark: SparkSession, extract_path: str, products_path: str, out_path: str, spec: PanelSpec = DEFAULT_SPEC, k: int = 7) -> DataFrame:
-    """From the raw extract to the written recommendation table, in one call."""
-    cat = load_catalog(spark, products_path, spec)
-    panel = staged_panel(spark, extract_path, spec)
-    recommend_for_final_month(panel, cat.products, spec, k).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
-
-
 def recommend_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seven most popular unowned products for every customer on the latest date."""
-    out = run_dir(spark, "recommendations") + "/recommendations"
-    return run_recommend(spark, table_path(data_dir, "customer_snapshots"), table_path(data_dir, "products"), out)
+    """Seven most popular unowned products for every customer on the latest date, written and read back."""
+    return replace_table(recommend_next_month_plan(spark, data_dir), lasting_dir(spark, "recommendations", data_dir))
 
 
 def recommend_next_month_plan(spark: SparkSession, data_dir: str) -> DataFrame:

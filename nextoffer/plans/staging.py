@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from nextoffer.operators.panel import clean_lines, dedup_latest_line
 from nextoffer.sources.snapshots import read_snapshot_extract
 from nextoffer.spec import DEFAULT_SPEC, PanelSpec
-from nextoffer.workspace import run_dir
+from nextoffer.workspace import compilable_stages, run_dir
 
 MONTH = "snapshot_month"
 _LOCK = threading.Lock()
@@ -69,7 +69,8 @@ def stage_snapshots(spark: SparkSession, extract_path: str, spec: PanelSpec = DE
         folder = run_dir(spark, "staged-snapshots")
         staged = StagedSnapshots(f"{folder}/lines", f"{folder}/panel")
         raw = read_snapshot_extract(spark, extract_path, spec)
-        clean_lines(raw, spec, extras=True).write.mode("overwrite").parquet(staged.lines_path)
+        with compilable_stages(spark):
+            clean_lines(raw, spec, extras=True).write.mode("overwrite").parquet(staged.lines_path)
         lines = spark.read.parquet(staged.lines_path)
         panel = dedup_latest_line(lines, spec).select(*spec.panel_columns)
         write_by_month(panel, staged.panel_path, spec)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,21 +24,58 @@ def raw_text_schema(spec: PanelSpec = DEFAULT_SPEC) -> T.StructType:
 def read_snapshot_extract(spark: SparkSession, path: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Read the raw monthly extract as text columns plus its line order.
 
-    Parquet input keeps its own ``line_no``.  CSV input is read with the fixed
-    text schema (no inference); when it has no order column, one is derived
-    from the scan position, which follows file order within a file.
+    Parquet input keeps its own ``line_no``; a path that ends in .csv or .csv.gz is read by
+    :func:`read_csv_extract`.
     """
-    if path.endswith(".csv") or path.endswith(".csv.gz"):
-        header = spark.read.option("header", True).csv(path).columns
-        if spec.order in header:
-            df = spark.read.csv(path, header=True, schema=raw_text_schema(spec), enforceSchema=False)
-        else:
-            text_schema = T.StructType([T.StructField(c, T.StringType()) for c in spec.raw_columns])
-            df = spark.read.csv(path, header=True, schema=text_schema, enforceSchema=False)
-            df = df.withColumn(spec.order, F.monotonically_increasing_id())
-    else:
-        df = spark.read.parquet(path)
-    return require_columns(df, (spec.order,) + spec.raw_columns)
+    if path.endswith((".csv", ".csv.gz")):
+        return read_csv_extract(spark, path, spec)
+    return require_columns(spark.read.parquet(path), (spec.order,) + spec.raw_columns)
+
+
+def read_csv_extract(spark: SparkSession, path: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Read an extract delivered as CSV files with headers: one file, a folder or a pattern.
+
+    The order column holds a line's position: the place of its file among all files by name, then
+    its place in the file.  An order column in the files is ignored, as are all other extra columns;
+    the order of columns may differ from file to file, and values may hold line breaks within
+    quotes (quotes inside are doubled).  A file is read by one task, so large deliveries should come in many files.
+    """
+    heads = _csv_headers(spark, path)
+    if not heads:
+        raise ValueError(f"no CSV file with a header at {path}")
+    by_header: dict[str, list[str]] = {}
+    for file, header in heads:
+        by_header.setdefault(header, []).append(file)
+    numbers = spark.createDataFrame([(file, i) for i, (file, _) in enumerate(heads)], "_file string, _number long")
+    parts = []
+    for header, files in by_header.items():
+        names = next(csv.reader([header]))
+        lines = _csv_lines(spark, names, [unquote(f) for f in files])
+        try:
+            lines = require_columns(lines, (*spec.raw_columns, "_file", "_line"))
+        except ValueError as missing:
+            raise ValueError(f"{unquote(files[0])}: {missing}") from None
+        parts.append(lines)
+    lines = reduce(DataFrame.unionByName, parts)
+    # Lines of a file are numbered upwards within the task that reads it.
+    position = F.shiftleft("_number", 33) + F.col("_line").bitwiseAND((1 << 33) - 1)
+    return lines.join(numbers, "_file").select(position.alias(spec.order), *spec.raw_columns)
+
+
+def _csv_headers(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """Name and first line of each file, by name; the driver lists all files of a scan in any case."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"), "value", F.monotonically_increasing_id().alias("i")
+    )
+    first = lines.where("at = 0").groupBy("file").agg(F.min_by("value", "i").alias("header")).collect()
+    return sorted((r["file"], r["header"].removesuffix("\r").removeprefix("\ufeff")) for r in first)
+
+
+def _csv_lines(spark: SparkSession, names: list[str], files: list[str]) -> DataFrame:
+    """All columns of files with the same header as text, with each line's file and number."""
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    read = spark.read.schema(schema).csv(files, header=True, multiLine=True, quote='"', escape='"')
+    return read.select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_line"))
 
 
 def require_columns(df: DataFrame, columns) -> DataFrame:

@@ -1,11 +1,12 @@
 """Streaming snapshot ingest: upsert each (customer, date) so the panel holds the latest line.
 
 Every micro-batch is cleaned like the batch ingest, reduced to its own latest
-line per key, and merged into the stored panel: only the snapshot-month
-partitions the batch touches are rewritten (dynamic partition overwrite),
-with the line of larger ``line_no`` winning.  The merge is idempotent, so a
-micro-batch replayed after a restart from the checkpoint changes nothing; a
-smaller ``line_no`` never replaces a larger one whatever the arrival order.
+line per key, and merged into the stored panel with the line of larger
+``line_no`` winning.  Only the months that the batch touches are written anew,
+beside the old ones, and take their place all at once: a crash midway loses
+nothing.  The merge is idempotent, so a micro-batch replayed after a restart
+from the checkpoint changes nothing; a smaller ``line_no`` never replaces a
+larger one whatever the arrival order.
 """
 
 from __future__ import annotations
@@ -16,27 +17,25 @@ from pyspark.sql import functions as F
 from nextoffer.operators.panel import clean_lines, dedup_latest_line
 from nextoffer.sources.snapshots import require_columns
 from nextoffer.spec import DEFAULT_SPEC, PanelSpec
-from nextoffer.streaming.common import exists, run_to_end, stream_source
+from nextoffer.sources.store import StoredTable
+from nextoffer.streaming.common import run_to_end, stream_source
 from nextoffer.workspace import run_dir, table_path
 
-MONTH = "snapshot_month"
-
 
 def merge_batch(spark: SparkSession, batch: DataFrame, panel_path: str, spec: PanelSpec = DEFAULT_SPEC) -> None:
     """Merge one micro-batch of raw lines into the stored panel."""
     lines = clean_lines(require_columns(batch, (spec.order,) + spec.raw_columns), spec)
-    latest = dedup_latest_line(lines, spec).select(spec.order, *spec.panel_columns).withColumn(MONTH, F.date_format(spec.date, "yyyy-MM"))
-    months = [r[MONTH] for r in latest.select(MONTH).distinct().collect()]
+    latest = dedup_latest_line(lines, spec).select(spec.order, *spec.panel_columns)
+    month = F.date_format(spec.date, "yyyy-MM")
+    months = [r[0] for r in latest.select(month).distinct().collect()]
     if not months:
         return
-    merged = latest
-    if exists(spark, panel_path):
-        stored = spark.read.parquet(panel_path).where(F.col(MONTH).isin(months)).select(*latest.columns)
+    panel = StoredTable(spark, panel_path)
+    stored = panel.read(months)
+    if stored is not None:
         # A replayed micro-batch brings lines that are stored already: each line counts once.
-        merged = dedup_latest_line(stored.unionByName(latest), spec).dropDuplicates([spec.entity, spec.date, spec.order])
-    # Cut the lineage to the partitions about to be replaced.
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(panel_path)
+        latest = dedup_latest_line(stored.unionByName(latest), spec).dropDuplicates([spec.entity, spec.date, spec.order])
+    panel.replace(latest, month)
 
 
 def run_ingest_stream(spark: SparkSession, source_path: str, panel_path: str, checkpoint: str, max_files: int | None = None, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -49,7 +48,7 @@ def run_ingest_stream(spark: SparkSession, source_path: str, panel_path: str, ch
         .start()
     )
     run_to_end(query)
-    return spark.read.parquet(panel_path).select(*spec.panel_columns)
+    return StoredTable(spark, panel_path).read().select(*spec.panel_columns)
 
 
 def ingest_snapshots_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,10 @@ Only a local-mode session without that setting gets a fresh temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +40,33 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_dir(spark: SparkSession, name: str, *inputs: str) -> str:
+    """A folder that keeps its name from run to run, for tables that a later run goes on with or replaces.
+
+    Each combination of inputs has a folder of its own.
+    """
+    checkpoint_root(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    mark = f"-{hashlib.sha256(repr(inputs).encode()).hexdigest()[:12]}" if inputs else ""
+    return f"{root.rstrip('/')}/tables/{name}{mark}"
+
+
+@contextmanager
+def compilable_stages(spark: SparkSession):
+    """Write wide text-cleaning projections as many small methods while the block runs.
+
+    The JVM never compiles a method beyond 8000 bytes of code, which the one method that Spark
+    makes of such a stage exceeds; it then runs interpreted, several times slower.
+    """
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "8000")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of a named table inside a folder of Parquet tables."""
     return f"{folder.rstrip('/')}/{name}.parquet"
