@@ -44,11 +44,16 @@ def clean_lines(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC, extras: bool = F
     return typed_lines(t, spec, extras)
 
 
+def typed_profile(spec: PanelSpec = DEFAULT_SPEC) -> list:
+    """The panel's numeric and text columns, parsed from trimmed text columns of the same names."""
+    numeric = [cl.parse_number(F.col(c)).alias(c) for c in spec.numeric]
+    return numeric + [(cl.strip_point_zero(F.col(c)) if c in spec.point_zero_codes else F.col(c)).alias(c) for c in spec.categorical]
+
+
 def typed_lines(t: DataFrame, spec: PanelSpec = DEFAULT_SPEC, extras: bool = False) -> DataFrame:
     """Parse trimmed text columns into the panel types; drop bad keys and dates."""
     cols = [F.col(spec.order), cl.parse_key(F.col(spec.entity)).alias(spec.entity), cl.parse_date(F.col(spec.date)).alias(spec.date)]
-    cols += [cl.parse_number(F.col(c)).alias(c) for c in spec.numeric]
-    cols += [(cl.strip_point_zero(F.col(c)) if c in spec.point_zero_codes else F.col(c)).alias(c) for c in spec.categorical]
+    cols += typed_profile(spec)
     cols += [cl.parse_flag(F.col(c)).alias(c) for c in spec.items]
     if extras:
         cols += [cl.parse_date(F.col(c)).alias(c) for c in spec.extra_dates]

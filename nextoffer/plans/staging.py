@@ -59,9 +59,14 @@ def write_by_month(panel: DataFrame, path: str, spec: PanelSpec = DEFAULT_SPEC)
     by_month.write.mode("overwrite").partitionBy(MONTH).parquet(path)
 
 
+def staging_key(spark: SparkSession, extract_path: str, spec: PanelSpec = DEFAULT_SPEC) -> tuple:
+    """What a table derived from an extract depends on: this application and the extract's files."""
+    return (spark.sparkContext.applicationId, extract_path, spec, _fingerprint(spark, extract_path))
+
+
 def stage_snapshots(spark: SparkSession, extract_path: str, spec: PanelSpec = DEFAULT_SPEC) -> StagedSnapshots:
     """Write the cleaned lines and the panel of an extract (or reuse this application's copy)."""
-    key = (spark.sparkContext.applicationId, extract_path, spec, _fingerprint(spark, extract_path))
+    key = staging_key(spark, extract_path, spec)
     with _LOCK:
         hit = _STAGED.get(key)
         if hit is not None:

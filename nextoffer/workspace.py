@@ -52,19 +52,23 @@ def lasting_dir(spark: SparkSession, name: str, *inputs: str) -> str:
 
 
 @contextmanager
+def session_setting(spark: SparkSession, name: str, value: str):
+    """Give a setting of the session another value while the block runs."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def compilable_stages(spark: SparkSession):
     """Write wide text-cleaning projections as many small methods while the block runs.
 
     The JVM never compiles a method beyond 8000 bytes of code, which the one method that Spark
     makes of such a stage exceeds; it then runs interpreted, several times slower.
     """
-    name = "spark.sql.codegen.hugeMethodLimit"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "8000")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    return session_setting(spark, "spark.sql.codegen.hugeMethodLimit", "8000")
 
 
 def table_path(folder: str, name: str) -> str:
