@@ -1,22 +1,25 @@
 """Continuous alerting over the request and prediction logs read as streams.
 
-Rows shipped more than ten minutes after their event time are late: they are
-split off first, counted per table and excluded from every rule.  The remaining
-rows are de-duplicated within the watermark (a re-shipped call counts once) and each
-micro-batch adds five-minute partial aggregates to a small step table.  The
-alert state machine runs over the summed steps (one row per five minutes), and
-a state change is appended once every window it depends on is closed: no later
-on-time row can have an event time before (latest shipping time - 10 minutes),
-where the log that lags behind the other decides.  The remaining evaluation times
-are written once the caller declares the logs closed.
-
-Every file a micro-batch writes is named by its batch id and replaced on
-replay, and changes already written are never written again, so a stop and
-restart from the checkpoint neither loses nor repeats a state change.
+A row is late when it was shipped more than ten minutes after its event time, in whatever order
+files arrive.  Late rows are counted per table and excluded from every rule.  A call shipped again
+counts once: each micro-batch stores the ids it has counted by hour of event time, and looks only
+into the hours that its own rows touch.  What is left adds five-minute partial aggregates to a
+small step table.
+
+When a run has read all files there are, the alert state machine goes over the summed steps (one
+row per five minutes) and appends the state changes that are settled: files that come later were
+shipped later, so their on-time rows can't have an event time before (latest shipping time - 10
+minutes), where the log that lags behind the other decides.  The remaining evaluation times are
+written once the caller declares the logs closed.
+
+Every file a micro-batch writes is named by its batch id and replaced on replay, and changes
+already written are never written again, so a stop and restart from the checkpoint neither loses
+nor repeats a state change.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +33,7 @@ from nextoffer.workspace import run_dir, table_path
 LATENESS = timedelta(minutes=10)
 API, PREDICTIONS = "api_requests", "prediction_log"
 #: Columns of either log that the rules need.
-RULE_COLUMNS = {"ts": "timestamp", "logged_at": "timestamp", "status_code": "int", "endpoint": "string", "duration_s": "double", "age": "int"}
+RULE_COLUMNS = {"event_id": "long", "item_pos": "int", "ts": "timestamp", "logged_at": "timestamp", "status_code": "int", "endpoint": "string", "duration_s": "double", "age": "int"}
 TRANSITIONS_SCHEMA = "rule string, ts timestamp, state string"
 
 
@@ -71,33 +74,43 @@ def emit_transitions(spark: SparkSession, out_dir: str, tag: str, closed: bool)
         changes = changes.where(F.col("ts") <= F.lit(b["shipped"] - LATENESS))
     written = _read(spark, f"{out_dir}/transitions")
     if written is not None:
-        # A replayed micro-batch rewrites its own part: compare with the other parts only.
-        others = written.where(F.col("part") != tag).select("rule", "ts")
-        changes = changes.join(others, ["rule", "ts"], "left_anti")
+        changes = changes.join(written.select("rule", "ts"), ["rule", "ts"], "left_anti")
     changes.write.mode("overwrite").parquet(f"{out_dir}/transitions/part={tag}")
 
 
+def _not_counted_yet(spark: SparkSession, rows: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
+    """On-time rows whose call no earlier micro-batch has counted, once each; stores their ids."""
+    rows = rows.withColumn("hour", F.floor(F.unix_seconds("ts") / 3_600)).dropDuplicates(["src", "event_id", "item_pos"])
+    counted = _read(spark, f"{out_dir}/counted")
+    if counted is not None:
+        hours = [r["hour"] for r in rows.select("hour").distinct().collect()]
+        earlier = counted.where((F.col("batch") < batch_id) & F.col("hour").isin(hours)).select("src", "event_id", "item_pos")
+        rows = rows.join(earlier, ["src", "event_id", "item_pos"], "left_anti")
+    rows = rows.persist()
+    rows.select("src", "event_id", "item_pos", "hour").write.mode("overwrite").partitionBy("hour").parquet(f"{out_dir}/counted/batch={batch_id}")
+    return rows
+
+
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Count late rows, add step aggregates and event-time bounds, emit settled changes."""
+    """Count rows and late rows, add step aggregates and event-time bounds."""
     part = f"batch={batch_id}"
-    batch.groupBy("src").agg(F.count_if("late").alias("late_rows")).write.mode("overwrite").parquet(f"{out_dir}/late_counts/{part}")
-    kept = batch.where(~F.col("late"))
-    steps = mj.step_aggregates(kept.where(F.col("src") == API), kept.where(F.col("src") == PREDICTIONS))
-    steps.write.mode("overwrite").parquet(f"{out_dir}/steps/{part}")
-    kept.groupBy("src").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"), F.max("logged_at").alias("shipped")).write.mode(
-        "overwrite"
-    ).parquet(f"{out_dir}/bounds/{part}")
-    emit_transitions(spark, out_dir, f"b{batch_id}", closed=False)
-
-
-def _log_rows(log: DataFrame, name: str, keys: list[str]) -> DataFrame:
-    """On-time rows once per key, and every late row, with the columns that the rules need."""
     late = F.coalesce(_late(), F.lit(False))
-    once = log.where(~late).withWatermark("ts", "10 minutes").dropDuplicatesWithinWatermark(keys)
+    batch.groupBy("src").agg(F.count(F.lit(1)).alias("total_rows"), F.count_if(late).alias("late_rows")).write.mode("overwrite").parquet(f"{out_dir}/late_counts/{part}")
+    kept = _not_counted_yet(spark, batch.where(~late), batch_id, out_dir)
+    try:
+        steps = mj.step_aggregates(kept.where(F.col("src") == API), kept.where(F.col("src") == PREDICTIONS))
+        steps.write.mode("overwrite").parquet(f"{out_dir}/steps/{part}")
+        kept.groupBy("src").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"), F.max("logged_at").alias("shipped")).write.mode(
+            "overwrite"
+        ).parquet(f"{out_dir}/bounds/{part}")
+    finally:
+        kept.unpersist()
+
+
+def _log_rows(log: DataFrame, name: str) -> DataFrame:
+    """A log's rows with the columns that the rules need."""
     columns = [F.col(c) if c in log.columns else F.lit(None).cast(t).alias(c) for c, t in RULE_COLUMNS.items()]
-    return once.select(F.lit(name).alias("src"), F.lit(False).alias("late"), *columns).unionByName(
-        log.where(late).select(F.lit(name).alias("src"), F.lit(True).alias("late"), *columns)
-    )
+    return log.select(F.lit(name).alias("src"), *columns)
 
 
 def run_alert_stream(
@@ -110,7 +123,7 @@ def run_alert_stream(
     """
     api = stream_source(spark, api_path, max_files).withColumn("endpoint", mon.endpoint(F.col("path")))
     pred = stream_source(spark, pred_path, max_files)
-    rows = _log_rows(api, API, ["event_id"]).unionByName(_log_rows(pred, PREDICTIONS, ["event_id", "item_pos"]))
+    rows = _log_rows(api, API).unionByName(_log_rows(pred, PREDICTIONS)).fillna(0, ["item_pos"])
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -121,8 +134,7 @@ def run_alert_stream(
 
     query = rows.writeStream.foreachBatch(each).option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start()
     run_to_end(query)
-    if closed:
-        emit_transitions(spark, out_dir, "final", closed=True)
+    emit_transitions(spark, out_dir, uuid.uuid4().hex, closed)
     written = _read(spark, f"{out_dir}/transitions")
     if written is None:
         return spark.createDataFrame([], TRANSITIONS_SCHEMA)
@@ -130,8 +142,17 @@ def run_alert_stream(
 
 
 def late_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Late rows per table over all micro-batches."""
-    return spark.read.parquet(f"{out_dir}/late_counts").groupBy(F.col("src").alias("table")).agg(F.sum("late_rows").alias("late_rows"))
+    """All rows and late rows per table over all micro-batches; a log without rows has zeros."""
+    found = spark.read.parquet(f"{out_dir}/late_counts").groupBy("src").agg(F.sum("total_rows").alias("total_rows"), F.sum("late_rows").alias("late_rows"))
+    names = spark.createDataFrame([(API,), (PREDICTIONS,)], "src string")
+    return names.join(found, "src", "left").fillna(0).select(F.col("src").alias("table_name"), "total_rows", "late_rows")
+
+
+def late_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each service log, and those that the alert stream excludes as late."""
+    out = run_dir(spark, "late-rows")
+    run_alert_stream(spark, table_path(data_dir, "api_requests"), table_path(data_dir, "prediction_log"), out)
+    return late_counts(spark, out)
 
 
 def alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
