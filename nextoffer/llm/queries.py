@@ -86,4 +86,8 @@ def remove_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove bytes of all documents that lie in a string of 400 bytes which occurs again."""
     kept = suffixes.remove_repeated_strings(spark.read.parquet(table_path(data_dir, "documents")))
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return kept.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        # A cut may leave part of a character.
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+    )
