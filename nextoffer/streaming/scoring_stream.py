@@ -1,12 +1,12 @@
 """Streaming request scoring with the same output as the batch job.
 
-The model is fitted and checked once when the job starts.  Each micro-batch of
-request bodies is parsed, validated and scored as in the batch job, and its
-responses, quarantined items and failed bodies are written under the
-micro-batch id, replacing whatever an interrupted attempt of the same
-micro-batch left behind.  Restarting from the checkpoint therefore neither
-loses nor duplicates a body, and a body that arrives late is scored like any
-other.
+The model is fitted when the job first starts, and reloaded and checked at
+every start.  Each micro-batch of request bodies is parsed, validated and scored
+as in the batch job, and its responses, quarantined items and failed bodies are
+written under the micro-batch id, replacing whatever an interrupted attempt of
+the same micro-batch left behind.  Restarting from the checkpoint therefore
+neither loses nor duplicates a body, and a body that arrives late is scored like
+any other.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from nextoffer.operators import requests as rq
 from nextoffer.plans import inputs
 from nextoffer.plans.scoring_jobs import load_popularity_model, request_items, save_popularity_model, score_items
-from nextoffer.streaming.common import run_to_end, stream_source
+from nextoffer.streaming.common import exists, run_to_end, stream_source
 from nextoffer.workspace import run_dir, table_path
 
 
@@ -36,7 +36,8 @@ def run_score_stream(spark: SparkSession, data_dir: str, source_path: str, out_d
     """Score every available request body; return all responses written so far."""
     cat = inputs.catalog(spark, data_dir)
     model_path = f"{out_dir}/model"
-    save_popularity_model(spark, data_dir, model_path)
+    if not exists(spark, f"{model_path}/_SUCCESS"):  # a restart goes on with the same model
+        save_popularity_model(spark, data_dir, model_path)
     model = load_popularity_model(spark, model_path, cat)
     src = stream_source(spark, source_path, max_files)
     query = (
