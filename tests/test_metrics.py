@@ -4,7 +4,7 @@ import random
 from pyspark.sql import functions as F
 
 from nextoffer.functions.ranking import recommendation_list, top_k_indices
-from nextoffer.operators.evaluation import evaluate_ranking
+from nextoffer.operators.evaluation import evaluate_ranking, item_quality
 
 
 def _frame(spark, rows):
@@ -102,3 +102,10 @@ def test_ranking_ties_nan_and_padding(spark):
     assert got[0]["top"] == [1, 2, 3, 4, 5, 6, 7]
     assert got[0]["rec"][0]["product"] == "p0" and got[0]["rec"][0]["score"] == 0.0
     assert [r["product"] for r in got[1]["rec"]] == ["p1", "p2"] and [r["rank"] for r in got[1]["rec"]] == [1, 2]
+
+
+def test_item_quality_by_hand(spark):
+    rows = [([0.9, 0.5, 0.1], [0, 0, 0], [1, 0, 0]), ([0.8, 0.6, 0.1], [1, 0, 0], [0, 1, 0]), ([0.7, 0.9, 0.1], [0, 0, 0], [0, 1, 0])]
+    df = spark.createDataFrame([("m", *r) for r in rows], "experiment string, scores array<double>, owned array<int>, targets array<int>")
+    got = {r["item_idx"]: tuple(r)[2:] for r in item_quality(df, ["experiment"], k=1).collect()}
+    assert got == {0: (1, 1, 1, 1.0, 1.0, 1.0), 1: (2, 2, 2, 1.0, 1.0, 1.0), 2: (0, 0, 0, None, None, None)}
