@@ -1,7 +1,8 @@
 """A forest of random-projection trees over vectors, fitted on a bounded sample.
 
 Every inner node projects vectors on a random direction and splits them at the sample's
-median there. The forest's size is bounded by the sample's, so it can go to every task.
+median there, or, if vectors near a split go both ways, where few vectors are near. The
+forest's size is bounded by the sample's, so it can go to every task.
 """
 
 from __future__ import annotations
@@ -72,10 +73,23 @@ class Forest:
         return np.concatenate(found, axis=1)
 
 
-def fit_forest(vectors: DataFrame, trees: int, leaf_rows: int, seed: int = 5) -> tuple[Forest | None, int]:
+def _sparse_cut(along: np.ndarray, margin: float) -> float:
+    """Where to split so that few rows are within the margin; infinity, which sends all rows left, if most are.
+
+    A dense group thus stays together instead of going both ways at every split.
+    """
+    along = np.sort(along)
+    cuts = np.quantile(along, [0.5, 0.45, 0.55, 0.4, 0.6, 0.35, 0.65, 0.3, 0.7, 0.25, 0.75, 0.2, 0.8])
+    near = np.searchsorted(along, cuts + margin, "right") - np.searchsorted(along, cuts - margin)
+    return cuts[near.argmin()] if near.min() <= len(along) / 2 else np.inf
+
+
+def fit_forest(vectors: DataFrame, trees: int, leaf_rows: int, seed: int = 5, spill: float = 0) -> tuple[Forest | None, int]:
     """A forest for a table of vec_id and usable vector, and the number of rows.
 
     Sampled vectors of another length than most are left out. None if there are no vectors.
+    `spill` is how near to a split vectors will go both ways, in units of a unit vector's mean
+    deviation along a random direction.
     """
     n = vectors.count()
     chosen = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(1 << 30)) < int((1 << 30) * min(1, SAMPLE_ROWS / max(n, 1)))
@@ -95,6 +109,7 @@ def fit_forest(vectors: DataFrame, trees: int, leaf_rows: int, seed: int = 5) ->
         for node in range((1 << depth) - 1):
             rows = members[node]
             along = sample[rows] @ directions[t][node]
-            thresholds[t][node] = np.median(along) if len(rows) else 0
+            if len(rows):
+                thresholds[t][node] = _sparse_cut(along, spill / np.sqrt(width)) if spill else np.median(along)
             members += [rows[along <= thresholds[t][node]], rows[along > thresholds[t][node]]]
     return Forest(directions, thresholds, depth), n

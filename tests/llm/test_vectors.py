@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextoffer.llm.components import connected_components
+from nextoffer.llm.forest import fit_forest
 from nextoffer.llm.near_vectors import link_vectors
 from nextoffer.llm.neighbours import nearest
 
@@ -52,7 +53,8 @@ def test_few_or_no_vectors(spark):
     assert link_vectors(one.limit(0)).count() == 0
 
 
-def test_links_match_brute_force(spark, rows):
+@pytest.mark.parametrize("block_rows", [16_384, 50])
+def test_links_match_brute_force(spark, rows, block_rows):
     good = [r for r in _usable(rows) if r[2] is not None]
     ids, labels = np.array([r[0] for r in good]), np.array([r[2] for r in good])
     unit = np.array([r[1] for r in good])
@@ -63,7 +65,7 @@ def test_links_match_brute_force(spark, rows):
         first = np.array([first[row].min() for row in linked])
     want = {i: (0, i, True) for i, *_ in rows} | {
         i: (n - 1, f, i == f) for i, n, f in zip(ids.tolist(), linked.sum(axis=1).tolist(), first.tolist(), strict=True)}
-    got = link_vectors(spark.createDataFrame(rows, SCHEMA), leaf_rows=256).collect()
+    got = link_vectors(spark.createDataFrame(rows, SCHEMA), leaf_rows=256, block_rows=block_rows).collect()
     assert {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in got} == want
 
 
@@ -71,3 +73,19 @@ def test_components_of_chains_stars_and_nulls(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (200, 201)]
     got = {r["id"]: r["component_id"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(31)} | {i: 100 for i in range(100, 140)} | {200: 200, 201: 200}
+
+
+def test_a_dense_group_is_filed_a_few_times_only_and_keeps_its_links(spark):
+    rng = np.random.default_rng(8)
+    center = rng.standard_normal(64)
+    dense = center + rng.standard_normal((1_000, 64)) * 0.21
+    values = np.concatenate([rng.standard_normal((2_000, 64)), dense])
+    unit = values / np.linalg.norm(values, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(unit)], "vec_id long, embedding array<double>, label int")
+    forest, _ = fit_forest(table.select("vec_id", F.col("embedding").alias("vector")), 4, 64, spill=0.25)
+    row, _ = forest.place(unit, 0.25 / 8)
+    assert forest.depth == 6 and np.bincount(row)[2_000:].mean() < 30
+    linked = unit @ unit.T >= 0.93
+    got = {r["vec_id"]: r["n_links"] for r in link_vectors(table, leaf_rows=64, block_rows=400).collect()}
+    want = linked.sum(axis=1) - 1
+    assert want.sum() > 100_000 and sum(got.values()) >= 0.999 * want.sum() and all(got[i] <= n for i, n in enumerate(want.tolist()))
