@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextoffer.llm import language, mixing, packing, simhash, surrogates
+from nextoffer.llm.rows import keyed_rows
 from nextoffer.llm.tokens import tokenizer_file
 from nextoffer.workspace import run_dir, table_path
 
@@ -25,9 +26,14 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each group of near copies: that with the smallest doc_id.
+
+    If doc_ids are missing or repeated, the first row read of each group stays.
+    """
+    keyed = keyed_rows(docs)
+    groups = simhash.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "doc.text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    return keyed.join(first, "key", "left_semi").select("doc.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

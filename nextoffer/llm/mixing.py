@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nextoffer.llm.rows import keyed_rows
+
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents expected in one hash range, within which a single task sums up.
@@ -96,11 +98,12 @@ def take_mix(docs: DataFrame, **options) -> DataFrame:
     """The documents of a mix, with their own columns: a row per pass over a document.
 
     A document taken in part keeps its first words; one that is not taken is left out, also
-    one without words.
+    one without words. Rows without a doc_id or with a repeated one are taken each on their own.
     """
-    taken = mix(docs, **options).select("doc_id", F.col("size").alias("_size"), F.col("taken").alias("_taken")).distinct()
-    whole = F.expr("array_repeat(_size, int(_taken div _size))")
-    part = F.when(F.col("_taken") % F.col("_size") > 0, F.array(F.col("_taken") % F.col("_size"))).otherwise(F.array().cast("array<long>"))
-    rows = docs.join(taken.where("_taken > 0"), "doc_id").withColumn("_words", F.explode(F.concat(whole, part)))
-    text = F.when(F.col("_words") < F.col("_size"), first_words(F.col("text"), F.col("_words"))).otherwise(F.col("text"))
-    return rows.withColumn("text", text).select(*docs.columns)
+    keyed = keyed_rows(docs)
+    taken = mix(keyed.select(F.col("key").alias("doc_id"), "doc.source", "doc.text"), **options).where("taken > 0")
+    whole = F.expr("array_repeat(size, int(taken div size))")
+    part = F.when(F.col("taken") % F.col("size") > 0, F.array(F.col("taken") % F.col("size"))).otherwise(F.array().cast("array<long>"))
+    rows = keyed.join(taken.select(F.col("doc_id").alias("key"), "size", "taken"), "key").select("doc", "size", F.explode(F.concat(whole, part)).alias("words"))
+    text = F.when(F.col("words") < F.col("size"), first_words(F.col("doc.text"), F.col("words"))).otherwise(F.col("doc.text"))
+    return rows.select(*[text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns])

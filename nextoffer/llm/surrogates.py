@@ -8,11 +8,16 @@ DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextoffer.workspace import checkpoint_root
 
+#: The session's setting that holds the secret. Runs with the same secret give the same surrogates.
+KEY_SETTING = "spark.nextoffer.surrogateKey"
+
 MALE_TITLES = "Mr|Herr|Monsieur|Señor|Господин"
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Госпожа"
 #: Given names by script and gender, and syllables that surnames are made of.
@@ -193,11 +198,20 @@ def _mentions(people: DataFrame) -> DataFrame:
     )
 
 
-def replace_personal_data(docs: DataFrame, key: str = "surrogates", count: str = "n_replaced") -> DataFrame:
+def session_key(spark: SparkSession) -> str:
+    """The secret in the session's settings; without one, a random secret for this session only."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(KEY_SETTING, key)
+    return key
+
+
+def replace_personal_data(docs: DataFrame, key: str | None = None, count: str = "n_replaced") -> DataFrame:
     """All documents with their columns, personal data in `text` replaced, and their `count`.
 
     Finds e-mail and IP addresses, phone and card numbers, keys and passwords, and names after
-    a title. `key` is the secret that surrogates depend on. Names count as the same person if
+    a title. `key` is the secret that surrogates depend on, by default that of the session. Names count as the same person if
     gender and full name agree. Where a document names someone again without the title, or by
     surname or given name alone, that part of the same surrogate is put in, also where the
     name is an ordinary word; different people's surrogates may share a part. Texts without any, null and empty ones
@@ -214,7 +228,7 @@ def replace_personal_data(docs: DataFrame, key: str = "surrogates", count: str =
     )
     checkpoint_root(docs.sparkSession)
     found = found.checkpoint()
-    known = found.join(assign_surrogates(found, key), ["kind", "identity"])
+    known = found.join(assign_surrogates(found, key or session_key(docs.sparkSession)), ["kind", "identity"])
     is_name = F.col("kind").isin("m", "f")
     written = _written(F.col("found"), F.col("kind"), F.col("surrogate"))
     others = known.where(~is_name).select(
