@@ -1,9 +1,11 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from nextoffer.functions.ranking import recommendation_list, top_k_indices
+from nextoffer.operators import evaluation
 from nextoffer.operators.evaluation import evaluate_ranking, item_quality
 
 
@@ -109,3 +111,18 @@ def test_item_quality_by_hand(spark):
     df = spark.createDataFrame([("m", *r) for r in rows], "experiment string, scores array<double>, owned array<int>, targets array<int>")
     got = {r["item_idx"]: tuple(r)[2:] for r in item_quality(df, ["experiment"], k=1).collect()}
     assert got == {0: (1, 1, 1, 1.0, 1.0, 1.0), 1: (2, 2, 2, 1.0, 1.0, 1.0), 2: (0, 0, 0, None, None, None)}
+
+
+def test_experiments_that_order_rows_alike_share_their_pr_auc(spark, monkeypatch):
+    rng = random.Random(8)
+    rows = [([rng.random() for _ in range(3)], [0] * 3, [int(rng.random() < 0.3) for _ in range(3)]) for _ in range(40)]
+    blends = [(f"{a}-{w}", a, w, [(1 - w) * s ** a + w * p for s, p in zip(scores, (0.2, 0.5, 0.9))], *rest) for a in (1.0, 2.0) for w in (0.0, 0.5) for scores, *rest in rows]
+    df = spark.createDataFrame(blends, "exp string, alpha double, weight double, scores array<double>, owned array<int>, targets array<int>")
+    ranked = []
+    rank = evaluation.average_precision
+    monkeypatch.setattr(evaluation, "average_precision", lambda d, *given: ranked.append(d.count()) or rank(d, *given))
+    results = [{r["exp"]: r.asDict() for r in evaluate_ranking(df, ["exp", "alpha", "weight"], 3, k=2, alike=alike).collect()} for alike in (None, (["alpha"], F.col("weight") == 0))]
+    assert len(results[0]) == 4 and results[0].keys() == results[1].keys()
+    for exp, want in results[0].items():
+        assert results[1][exp] == pytest.approx(want)
+    assert ranked == [160, 80]
