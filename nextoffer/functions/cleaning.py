@@ -97,8 +97,16 @@ def date_value(c, null_tokens=NULL_TOKENS) -> Column:
 
 
 def flag_value(c, null_tokens=NULL_TOKENS) -> Column:
-    """An ownership flag: the number 0 or 1 in any decimal form, else null."""
-    return parse_flag(text_value(c, null_tokens))
+    """An ownership flag: the number 0 or 1 in any decimal form, else null.
+
+    The usual ways to write a flag are compared as they stand; only other text is trimmed and parsed.
+    """
+    found = parse_flag(text_value(c, null_tokens))
+    for flag, texts in ((1, {"1", "1.0"}), (0, {"0", "0.0"})):
+        usual = sorted(texts - set(null_tokens))
+        if usual:
+            found = F.when(_col(c).isin(*usual), F.lit(flag).cast("tinyint")).otherwise(found)
+    return found
 
 
 def strip_point_zero(x: Column) -> Column:

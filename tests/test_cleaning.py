@@ -57,3 +57,12 @@ def test_latest_per_customer_keeps_customers_who_left(spark):
     assert [(r["ncodpers"], str(r["fecha_dato"]), r["line_no"]) for r in latest] == [(1, "2016-01-28", 1), (2, "2016-02-28", 4)]
     assert latest[1]["age"] == 40.0
 
+
+
+def test_usual_flags_are_compared_before_any_text_is_parsed(spark):
+    values = ["0", "1", "0.0", "1.0", " 1\t", "1e0", "+0.", "2", "NA", "", None]
+    df = spark.createDataFrame([(v,) for v in values], "v string").select(cl.flag_value("v").alias("f"), cl.flag_value("v", ("0",)).alias("g"))
+    assert [r["f"] for r in df.collect()] == [0, 1, 0, 1, 1, 1, 0, None, None, None, None]
+    assert df.first()["g"] is None
+    plan = df._jdf.queryExecution().analyzed().toString()
+    assert plan.index(" IN ") < plan.index("regexp_extract")
