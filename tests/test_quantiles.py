@@ -29,3 +29,9 @@ def test_single_group(spark):
     df = spark.createDataFrame([(float(x),) for x in range(1, 101)], "v double")
     r = exact_percentiles(df, "v", [0.5]).first()
     assert r["q_0"] == 50.5 and r["n"] == 100
+
+
+def test_weighted_values_count_as_often_as_they_say(spark):
+    df = spark.createDataFrame([("a", 1.0, 3), ("a", 2.0, 2), ("a", 9.0, 1), ("a", None, 5)], "g string, v double, times long")
+    r = exact_percentiles(df, "v", [0.5, 1.0], keys=["g"], weight="times").first()
+    assert (r["n"], r["q_0"], r["q_1"]) == (6, 1.5, 9.0)
