@@ -63,14 +63,12 @@ def require_both_splits(pairs: DataFrame) -> None:
         raise ValueError(f"empty split: train={row['train']} validation={row['validation']}")
 
 
-def item_transitions(panel: DataFrame, items, spec: PanelSpec = DEFAULT_SPEC, validation_period: str | None = None) -> DataFrame:
-    """One row per adjacent customer-month pair and product: valid, added, removed.
+def month_pairs(panel: DataFrame, items, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """One row per adjacent customer-month pair with ``flags``: each product's flag before (``a``) and after (``b``).
 
     A month is represented by the customer's row with the latest date in it.
-    Incomplete rows are kept; a flag unknown at either end makes only that
-    product's transition invalid.
+    Incomplete rows are kept; ``complete_pair`` says whether all flags are known at both ends.
     """
-    vp = F.lit(validation_period or spec.validation_period).cast("date")
     # The last row of each customer month: the next row (by date) is in another month.
     by_date = Window.partitionBy(spec.entity).orderBy(spec.date)
     months = (
@@ -82,13 +80,23 @@ def item_transitions(panel: DataFrame, items, spec: PanelSpec = DEFAULT_SPEC, va
     nxt = F.lead(F.struct(F.col("month").alias("m"), F.col("f").alias("f"))).over(w)
     pairs = months.withColumn("_n", nxt).where(F.col("_n.m") == F.add_months("month", 1))
     complete = F.forall(F.concat(F.col("f"), F.col("_n.f")), lambda x: x.isNotNull())
-    pairs = pairs.select(
+    return pairs.select(
         spec.entity,
         F.col("month").alias("source_month"),
         F.col("_n.m").alias("target_month"),
         complete.alias("complete_pair"),
-        F.posexplode(F.arrays_zip(F.col("f").alias("a"), F.col("_n.f").alias("b"))).alias("item_idx", "t"),
+        F.arrays_zip(F.col("f").alias("a"), F.col("_n.f").alias("b")).alias("flags"),
     )
+
+
+def item_transitions(panel: DataFrame, items, spec: PanelSpec = DEFAULT_SPEC, validation_period: str | None = None) -> DataFrame:
+    """One row per adjacent customer-month pair and product: valid, added, removed.
+
+    A flag unknown at either end makes only that product's transition invalid.
+    """
+    vp = F.lit(validation_period or spec.validation_period).cast("date")
+    pairs = month_pairs(panel, items, spec).select(
+        spec.entity, "source_month", "target_month", "complete_pair", F.posexplode("flags").alias("item_idx", "t"))
     valid = F.col("t.a").isNotNull() & F.col("t.b").isNotNull()
     split = F.when(
         F.col("complete_pair"),

@@ -1,8 +1,8 @@
 """Month-to-month product transitions and purchase rates by customer segment.
 
-``item_transitions`` is the long table every transition report aggregates:
-one row per adjacent customer-month pair and product.  The reports are
-grouped aggregates over it; month reports are joined onto a month spine so
+``item_transitions`` is the long table that reports by product aggregate: one
+row per adjacent customer-month pair and product.  Reports on whole pairs count
+changes within each pair's row; month reports are joined onto a month spine so
 months without pairs still appear.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nextoffer.operators.temporal import item_transitions as transitions_of
+from nextoffer.operators.temporal import month_pairs
 from nextoffer.plans import inputs
 from nextoffer.spec import DEFAULT_SPEC
 
@@ -24,14 +25,19 @@ def item_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return transitions_of(inputs.panel(spark, data_dir), cat.products, SPEC)
 
 
+def _changes_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per adjacent customer-month pair the number of products added and removed, counted within the row."""
+
+    def count(before: int, after: int):
+        return F.size(F.filter("flags", lambda t: (t["a"] == before) & (t["b"] == after))).cast("long")
+
+    pairs = month_pairs(inputs.panel(spark, data_dir), inputs.catalog(spark, data_dir).products, SPEC)
+    return pairs.select("target_month", "complete_pair", count(0, 1).alias("adds"), count(1, 0).alias("removes"))
+
+
 def pair_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacent and complete pairs, additions under both validity rules, removals."""
-    t = item_transitions(spark, data_dir)
-    per_pair = t.groupBy(SPEC.entity, "target_month").agg(
-        F.first("complete_pair").alias("complete_pair"),
-        F.count_if("added").alias("adds"),
-        F.count_if("removed").alias("removes"),
-    )
+    per_pair = _changes_per_pair(spark, data_dir)
     return per_pair.agg(
         F.count(F.lit(1)).alias("adjacent_pairs"),
         F.count_if("complete_pair").cast("bigint").alias("complete_pairs"),
@@ -77,12 +83,7 @@ def _month_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per target month: pairs, complete pairs, additions on complete pairs, removals."""
-    t = item_transitions(spark, data_dir)
-    per_pair = t.groupBy(SPEC.entity, "target_month").agg(
-        F.first("complete_pair").alias("complete_pair"),
-        F.count_if("added").alias("adds"),
-        F.count_if("removed").alias("removes"),
-    )
+    per_pair = _changes_per_pair(spark, data_dir)
     per_month = per_pair.groupBy("target_month").agg(
         F.count(F.lit(1)).alias("pairs"),
         F.count_if("complete_pair").alias("complete_pairs"),
