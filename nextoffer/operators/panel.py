@@ -74,6 +74,20 @@ def dedup_latest_line(lines: DataFrame, spec: PanelSpec = DEFAULT_SPEC, keys=Non
     return lines.join(winners, keys + [spec.order], "left_semi")
 
 
+def latest_of_stored_lines(lines: DataFrame, scratch: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """As :func:`dedup_latest_line` for lines that are read from files: only replaced lines are looked for.
+
+    The keys that have several lines are written to the new folder ``scratch`` first, so their true size
+    decides the join: while they are few, they go to every task and the lines are not shuffled.
+    """
+    keys = [spec.entity, spec.date]
+    repeated = lines.groupBy(*keys).agg(F.max(spec.order).alias("_last"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    repeated.drop("_n").write.parquet(scratch)
+    last = lines.sparkSession.read.parquet(scratch).withColumnsRenamed({k: f"_{k}" for k in keys})
+    replaced = (F.col(spec.order) < F.col("_last")) & (F.col(spec.entity) == F.col(f"_{spec.entity}")) & (F.col(spec.date) == F.col(f"_{spec.date}"))
+    return lines.where(F.col(spec.order).isNotNull()).join(last, replaced, "left_anti")
+
+
 def snapshot_panel(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """The cleaned, de-duplicated panel with the 45 panel columns."""
     return dedup_latest_line(clean_lines(raw, spec), spec).select(*spec.panel_columns)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from nextoffer.functions.cleaning import date_value
 from nextoffer.functions.ranking import recommendation_list
 from nextoffer.operators.evaluation import evaluate_ranking, ranking_metrics
-from nextoffer.operators.panel import clean_lines, dedup_latest_line, final_month, flags_array, snapshot_panel
+from nextoffer.operators.panel import clean_lines, final_month, flags_array, latest_of_stored_lines, snapshot_panel
 from nextoffer.operators.popularity import popularity_model, prior_table, with_prior_scores
 from nextoffer.operators.temporal import require_both_splits, training_pairs
 from nextoffer.plans import inputs
@@ -55,10 +55,11 @@ def run_csv_ingest(spark: SparkSession, csv_path: str, panel_path: str, spec: Pa
     The cleaned lines are written once, so that text is parsed once and a line's position can't
     differ between finding the last line and taking it.
     """
-    lines = f"{run_dir(spark, 'csv-lines')}/lines"
+    folder = run_dir(spark, "csv-lines")
     with compilable_stages(spark):
-        clean_lines(read_csv_extract(spark, csv_path, spec), spec).write.parquet(lines)
-    return store_panel(dedup_latest_line(spark.read.parquet(lines), spec), panel_path, spec)
+        clean_lines(read_csv_extract(spark, csv_path, spec), spec).write.parquet(f"{folder}/lines")
+    latest = latest_of_stored_lines(spark.read.parquet(f"{folder}/lines"), f"{folder}/repeated", spec)
+    return store_panel(latest, panel_path, spec)
 
 
 def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ def read_csv_extract(spark: SparkSession, path: str, spec: PanelSpec = DEFAULT_S
     lines = reduce(DataFrame.unionByName, parts)
     # Lines of a file are numbered upwards within the task that reads it.
     position = F.shiftleft("_number", 33) + F.col("_line").bitwiseAND((1 << 33) - 1)
-    return lines.join(numbers, "_file").select(position.alias(spec.order), *spec.raw_columns)
+    # The list of files goes to every task: joined by file, the lines of a large file would meet in one task.
+    return lines.join(F.broadcast(numbers), "_file").select(position.alias(spec.order), *spec.raw_columns)
 
 
 def _csv_headers(spark: SparkSession, path: str) -> list[tuple[str, str]]:
