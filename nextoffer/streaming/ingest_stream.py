@@ -14,22 +14,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextoffer.operators.panel import clean_lines, dedup_latest_line
+from nextoffer.operators.panel import clean_lines, dedup_latest_line, latest_of_stored_lines
 from nextoffer.sources.snapshots import require_columns
 from nextoffer.spec import DEFAULT_SPEC, PanelSpec
 from nextoffer.sources.store import StoredTable
 from nextoffer.streaming.common import run_to_end, stream_source
-from nextoffer.workspace import run_dir, table_path
+from nextoffer.workspace import compilable_stages, run_dir, table_path
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, panel_path: str, spec: PanelSpec = DEFAULT_SPEC) -> None:
-    """Merge one micro-batch of raw lines into the stored panel."""
-    lines = clean_lines(require_columns(batch, (spec.order,) + spec.raw_columns), spec)
-    latest = dedup_latest_line(lines, spec).select(spec.order, *spec.panel_columns)
+    """Merge one micro-batch of raw lines into the stored panel.
+
+    The cleaned lines are written once, as finding the months, the last lines and their rows all read them.
+    """
+    folder = run_dir(spark, "stream-lines")
+    with compilable_stages(batch.sparkSession):
+        clean_lines(require_columns(batch, (spec.order,) + spec.raw_columns), spec).write.parquet(f"{folder}/lines")
+    lines = spark.read.parquet(f"{folder}/lines")
     month = F.date_format(spec.date, "yyyy-MM")
-    months = [r[0] for r in latest.select(month).distinct().collect()]
+    months = [r[0] for r in lines.select(spec.date).distinct().select(month).distinct().collect()]
     if not months:
         return
+    latest = latest_of_stored_lines(lines, f"{folder}/repeated", spec).select(spec.order, *spec.panel_columns)
     panel = StoredTable(spark, panel_path)
     stored = panel.read(months)
     if stored is not None:
