@@ -6,7 +6,7 @@ and the de-duplicated panel.  Cleaning parses 48 text columns per line, so it
 runs once per extract: both tables are written as Parquet under the session's
 shared checkpoint directory and later jobs read the typed columns, where
 filters on flags and dates become Parquet pushdown filters instead of being
-re-evaluated on raw text.
+re-evaluated on raw text.  The panel is made when a job first asks for it.
 
 A staged copy is reused only within the same Spark application and only while
 the extract's files are unchanged (same paths, sizes and modification times).
@@ -15,25 +15,19 @@ the extract's files are unchanged (same paths, sizes and modification times).
 from __future__ import annotations
 
 import threading
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextoffer.operators.panel import clean_lines, dedup_latest_line
+from nextoffer.operators.panel import clean_lines, latest_of_stored_lines
 from nextoffer.sources.snapshots import read_snapshot_extract
 from nextoffer.spec import DEFAULT_SPEC, PanelSpec
 from nextoffer.workspace import compilable_stages, run_dir
 
 MONTH = "snapshot_month"
-_LOCK = threading.Lock()
-_STAGED: dict[tuple, "StagedSnapshots"] = {}
-
-
-@dataclass(frozen=True)
-class StagedSnapshots:
-    lines_path: str
-    panel_path: str
+_LOCK = threading.RLock()
+_LINES: dict[tuple, str] = {}
+_PANELS: dict[tuple, str] = {}
 
 
 def _fingerprint(spark: SparkSession, path: str) -> tuple:
@@ -64,37 +58,43 @@ def staging_key(spark: SparkSession, extract_path: str, spec: PanelSpec = DEFAUL
     return (spark.sparkContext.applicationId, extract_path, spec, _fingerprint(spark, extract_path))
 
 
-def stage_snapshots(spark: SparkSession, extract_path: str, spec: PanelSpec = DEFAULT_SPEC) -> StagedSnapshots:
-    """Write the cleaned lines and the panel of an extract (or reuse this application's copy)."""
+def stage_lines(spark: SparkSession, extract_path: str, spec: PanelSpec = DEFAULT_SPEC) -> str:
+    """Write the cleaned lines of an extract (or find this application's copy); returns their folder."""
+    key = staging_key(spark, extract_path, spec)
+    with _LOCK:
+        if key not in _LINES:
+            path = f"{run_dir(spark, 'staged-snapshots')}/lines"
+            with compilable_stages(spark):
+                clean_lines(read_snapshot_extract(spark, extract_path, spec), spec, extras=True).write.parquet(path)
+            _LINES[key] = path
+        return _LINES[key]
+
+
+def stage_panel(spark: SparkSession, extract_path: str, spec: PanelSpec = DEFAULT_SPEC) -> str:
+    """Write the panel of an extract (or find this application's copy); returns its folder."""
     key = staging_key(spark, extract_path, spec)
     with _LOCK:
-        hit = _STAGED.get(key)
-        if hit is not None:
-            return hit
-        folder = run_dir(spark, "staged-snapshots")
-        staged = StagedSnapshots(f"{folder}/lines", f"{folder}/panel")
-        raw = read_snapshot_extract(spark, extract_path, spec)
-        with compilable_stages(spark):
-            clean_lines(raw, spec, extras=True).write.mode("overwrite").parquet(staged.lines_path)
-        lines = spark.read.parquet(staged.lines_path)
-        panel = dedup_latest_line(lines, spec).select(*spec.panel_columns)
-        write_by_month(panel, staged.panel_path, spec)
-        _STAGED[key] = staged
-        return staged
+        if key not in _PANELS:
+            folder = run_dir(spark, "staged-panel")
+            lines = spark.read.parquet(stage_lines(spark, extract_path, spec))
+            panel = latest_of_stored_lines(lines, f"{folder}/repeated", spec).select(*spec.panel_columns)
+            write_by_month(panel, f"{folder}/panel", spec)
+            _PANELS[key] = f"{folder}/panel"
+        return _PANELS[key]
 
 
 def staged_lines(spark: SparkSession, extract_path: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Cleaned lines (profiling rows) with the order column and profiled-only columns."""
-    return spark.read.parquet(stage_snapshots(spark, extract_path, spec).lines_path)
+    return spark.read.parquet(stage_lines(spark, extract_path, spec))
 
 
 def staged_panel(spark: SparkSession, extract_path: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """The de-duplicated panel (45 columns)."""
-    return spark.read.parquet(stage_snapshots(spark, extract_path, spec).panel_path).select(*spec.panel_columns)
+    return spark.read.parquet(stage_panel(spark, extract_path, spec)).select(*spec.panel_columns)
 
 
 def staged_latest_month(spark: SparkSession, extract_path: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """The panel's rows of its latest month; the scan opens no other month's files."""
-    panel = spark.read.parquet(stage_snapshots(spark, extract_path, spec).panel_path)
+    panel = spark.read.parquet(stage_panel(spark, extract_path, spec))
     last = panel.agg(F.max(MONTH)).first()[0]
     return panel.where(F.col(MONTH) == F.lit(last)).select(*spec.panel_columns)
