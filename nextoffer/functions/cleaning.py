@@ -21,8 +21,8 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # White space removed from both ends of a raw value.
 WHITE_SPACE = " \t\n\r\x0b\x0c"
 
-# Each parser below references its input once, so that a filter on a parsed
-# value, when pushed below the parsing projection, stays small enough for
+# The parsers of keys and dates reference their input once, so that a filter on a
+# parsed value, when pushed below the parsing projection, stays small enough for
 # whole-stage code generation.
 
 
@@ -56,8 +56,14 @@ def _matching(t: Column, pattern: str) -> Column:
 
 
 def parse_number(t: Column) -> Column:
-    """A finite double from already trimmed text, else null."""
-    x = _matching(t, DECIMAL_PATTERN).try_cast("double")
+    """A finite double from already trimmed text, else null.
+
+    Text that begins and ends like a number is cast without a regular expression: the cast then
+    refuses all that the pattern does, except hexadecimal numbers.
+    """
+    last = F.substring(t, -1, 1)
+    plain = (t >= "+") & (t < ":") & (last >= "0") & (last <= "9") & ~t.contains("x") & ~t.contains("X")
+    x = F.when(plain, t).otherwise(_matching(t, DECIMAL_PATTERN)).try_cast("double")
     return F.when(F.abs(x) < F.lit(float("inf")), x)
 
 
@@ -111,4 +117,4 @@ def flag_value(c, null_tokens=NULL_TOKENS) -> Column:
 
 def strip_point_zero(x: Column) -> Column:
     """Drop one trailing '.0' from a code written as a float."""
-    return F.regexp_replace(x, r"\.0$", "")
+    return F.when(x.contains(".0"), F.regexp_replace(x, r"\.0$", "")).otherwise(x)

@@ -35,12 +35,15 @@ def clean_lines(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC, extras: bool = F
     With ``extras`` the profiled-only columns (signup and end dates, spouse flag)
     are cleaned too.  Trimming runs in its own projection so each value is
     trimmed once and the parsing projection stays small enough for code
-    generation.  Flags, half of all columns, are read from the text as it is.
+    generation.  Flags, half of all columns, are read from the text as it is, and
+    at once, so that no later projection copies their text.
     """
     columns = [spec.entity, spec.date, *spec.numeric, *spec.categorical]
     if extras:
         columns += [*spec.extra_dates, *spec.extra_text]
-    t = text_values(raw, columns, spec, keep=[spec.order, *spec.items])
+    flags = [cl.flag_value(c, spec.null_tokens).alias(c) for c in spec.items]
+    first = raw.select(spec.order, *flags, *[cl.trimmed(c).alias(c) for c in columns])
+    t = first.select(spec.order, *spec.items, *[cl.null_tokens_to_null(F.col(c), spec.null_tokens).alias(c) for c in columns])
     return typed_lines(t, spec, extras)
 
 
@@ -51,10 +54,10 @@ def typed_profile(spec: PanelSpec = DEFAULT_SPEC) -> list:
 
 
 def typed_lines(t: DataFrame, spec: PanelSpec = DEFAULT_SPEC, extras: bool = False) -> DataFrame:
-    """Parse trimmed text columns, and flags as they stand, into the panel types; drop bad keys and dates."""
+    """Parse trimmed text columns into the panel types, beside flags that are typed already; drop bad keys and dates."""
     cols = [F.col(spec.order), cl.parse_key(F.col(spec.entity)).alias(spec.entity), cl.parse_date(F.col(spec.date)).alias(spec.date)]
     cols += typed_profile(spec)
-    cols += [cl.flag_value(c, spec.null_tokens).alias(c) for c in spec.items]
+    cols += [F.col(c) for c in spec.items]
     if extras:
         cols += [cl.parse_date(F.col(c)).alias(c) for c in spec.extra_dates]
         cols += [F.col(c) for c in spec.extra_text]

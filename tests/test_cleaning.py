@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from helpers import extract, raw_line
 from nextoffer.functions import cleaning as cl
 from nextoffer.operators.panel import clean_lines, dedup_latest_line, latest_per_customer
@@ -66,3 +68,10 @@ def test_usual_flags_are_compared_before_any_text_is_parsed(spark):
     assert df.first()["g"] is None
     plan = df._jdf.queryExecution().analyzed().toString()
     assert plan.index(" IN ") < plan.index("regexp_extract")
+
+
+def test_only_decimal_numbers_are_numbers(spark):
+    want = {"-5": -5.0, "+.5": 0.5, "5.": 5.0, "1e3": 1000.0, "0x1p3": None, "0X1.8P1": None, "1d": None, "2f": None, "Infinity": None,
+            "1e400": None, "1 2": None, "1,5": None, "-": None, "\x011": None, "1\x01": None, "1-2": None, "1_0": None, "--1": None}
+    df = spark.createDataFrame([(v,) for v in want], "v string")
+    assert {r["v"]: r["n"] for r in df.select("v", cl.parse_number(F.col("v")).alias("n")).collect()} == want
