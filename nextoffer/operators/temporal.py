@@ -76,8 +76,8 @@ def month_pairs(panel: DataFrame, items, spec: PanelSpec = DEFAULT_SPEC) -> Data
         .withColumn("_next_month", F.lead("month").over(by_date))
         .where(F.col("_next_month").isNull() | (F.col("_next_month") != F.col("month")))
     )
-    w = Window.partitionBy(spec.entity).orderBy("month")
-    nxt = F.lead(F.struct(F.col("month").alias("m"), F.col("f").alias("f"))).over(w)
+    # One row per month is left, so the order by date is that by month, and the rows need no second sort.
+    nxt = F.lead(F.struct(F.col("month").alias("m"), F.col("f").alias("f"))).over(by_date)
     pairs = months.withColumn("_n", nxt).where(F.col("_n.m") == F.add_months("month", 1))
     complete = F.forall(F.concat(F.col("f"), F.col("_n.f")), lambda x: x.isNotNull())
     return pairs.select(
