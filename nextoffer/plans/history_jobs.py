@@ -11,7 +11,7 @@ from nextoffer.operators.summaries import running_profile, summarise_months
 from nextoffer.plans import inputs
 from nextoffer.plans.popularity_jobs import store_panel
 from nextoffer.plans.scoring_jobs import validated_items
-from nextoffer.plans.staging import staging_key
+from nextoffer.plans.staging import panel_of_lines, staging_key
 from nextoffer.sources.store import StoredTable
 from nextoffer.spec import DEFAULT_SPEC
 from nextoffer.workspace import lasting_dir, run_dir, table_path
@@ -64,9 +64,10 @@ def update_panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The panel is stored once per extract; a repeated call finds all its months summarised.
     """
-    _, *extract = staging_key(spark, table_path(data_dir, "customer_snapshots"), SPEC)
+    extract_path = table_path(data_dir, "customer_snapshots")
+    _, *extract = staging_key(spark, extract_path, SPEC)
     panel_path, profile_path = (lasting_dir(spark, name, *map(str, extract)) for name in ("profiled-panel", "panel-profile"))
     if not StoredTable(spark, panel_path).parts():
-        store_panel(inputs.panel(spark, data_dir), panel_path, SPEC)
+        store_panel(panel_of_lines(spark, extract_path, SPEC), panel_path, SPEC)
     refresh_profile(spark, panel_path, profile_path)
     return running_profile(StoredTable(spark, profile_path).read(), QUANTILES)

@@ -70,16 +70,20 @@ def stage_lines(spark: SparkSession, extract_path: str, spec: PanelSpec = DEFAUL
         return _LINES[key]
 
 
+def panel_of_lines(spark: SparkSession, extract_path: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The panel taken from the cleaned lines, for jobs that write it themselves."""
+    lines = spark.read.parquet(stage_lines(spark, extract_path, spec))
+    return latest_of_stored_lines(lines, f"{run_dir(spark, 'repeated-lines')}/last", spec).select(*spec.panel_columns)
+
+
 def stage_panel(spark: SparkSession, extract_path: str, spec: PanelSpec = DEFAULT_SPEC) -> str:
     """Write the panel of an extract (or find this application's copy); returns its folder."""
     key = staging_key(spark, extract_path, spec)
     with _LOCK:
         if key not in _PANELS:
-            folder = run_dir(spark, "staged-panel")
-            lines = spark.read.parquet(stage_lines(spark, extract_path, spec))
-            panel = latest_of_stored_lines(lines, f"{folder}/repeated", spec).select(*spec.panel_columns)
-            write_by_month(panel, f"{folder}/panel", spec)
-            _PANELS[key] = f"{folder}/panel"
+            path = f"{run_dir(spark, 'staged-panel')}/panel"
+            write_by_month(panel_of_lines(spark, extract_path, spec), path, spec)
+            _PANELS[key] = path
         return _PANELS[key]
 
 

@@ -11,7 +11,7 @@ from helpers import extract, raw_line
 from nextoffer.operators import history
 from nextoffer.operators.panel import snapshot_panel
 from nextoffer.operators.summaries import running_profile, summarise_months
-from nextoffer.plans import history_jobs, popularity_jobs
+from nextoffer.plans import history_jobs, popularity_jobs, staging
 from nextoffer.sources.store import StoredTable
 from nextoffer.spec import PRODUCTS
 
@@ -104,3 +104,11 @@ def test_only_changed_months_are_summarised_again(spark, scratch_dir):
     assert history_jobs.refresh_profile(spark, panel, profile) == ["2015-09"]
     after = read()
     assert after[:3] == before[:3] and [r[2] for r in after] == [10] * 3 + [21] * 3 + [31] * 3
+
+
+def test_the_profiled_panel_is_written_once(spark, tmp_path, monkeypatch):
+    extract(spark, [raw_line(i, i % 4, MONTHS[i % 3]) for i in range(24)]).write.parquet(f"{tmp_path}/customer_snapshots.parquet")
+    written = []
+    monkeypatch.setattr(staging, "write_by_month", lambda *args: written.append(args))
+    got = history_jobs.update_panel_profile(spark, str(tmp_path)).collect()
+    assert not written and max(r["rows"] for r in got) == 12
